@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 
 KEY = ["ticker", "bar_date"]
 
-by_ticker = Window.partitionBy("ticker").orderBy("bar_date")
-running = by_ticker.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def by_ticker():
+    """Each ticker's bars in date order."""
+    return Window.partitionBy("ticker").orderBy("bar_date")
+
+
+def running():
+    """From the ticker's first bar to the current one."""
+    return by_ticker().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def trailing(n: int):
     """The current row and the ``n - 1`` rows before it."""
-    return by_ticker.rowsBetween(1 - n, Window.currentRow)
+    return by_ticker().rowsBetween(1 - n, Window.currentRow)
 
 
 def full(agg: Column, x: str | Column, n: int) -> Column:

@@ -77,7 +77,7 @@ def relative_volume(bars: DataFrame, n: int = 20) -> DataFrame:
 
 def daily_return(bars: DataFrame) -> DataFrame:
     """Fractional change of close from the ticker's previous bar."""
-    prev = F.lag("close").over(by_ticker)
+    prev = F.lag("close").over(by_ticker())
     return bars.withColumn("daily_return", F.try_divide(_c("close"), prev) - 1)
 
 
@@ -88,7 +88,7 @@ def open_change(open_col: Column, prev_open: Column) -> Column:
 
 def open_change_pct(bars: DataFrame) -> DataFrame:
     """Percentage change of the open from the previous bar's open."""
-    prev = F.lag("open").over(by_ticker)
+    prev = F.lag("open").over(by_ticker())
     return bars.withColumn("daily_change_percent", open_change(_c("open"), prev))
 
 

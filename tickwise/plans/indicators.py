@@ -155,7 +155,7 @@ def indicator_snapshot(bars: DataFrame, as_of: dt.date) -> DataFrame:
     smoothed = ind.smoothed(rows, ["macd", "macd_signal", "macd_histogram", "rsi", "atr"],
                             keep=ind.BAR_FIELDS)
     table = smoothed.transform(ind.stochastic).transform(ind.bollinger).transform(ind.sma)
-    last = table.withColumn("_last", F.lead("bar_date").over(by_ticker).isNull())
+    last = table.withColumn("_last", F.lead("bar_date").over(by_ticker()).isNull())
     return last.where("_last").select("ticker", "bar_date", *SNAPSHOT_COLUMNS)
 
 
