@@ -1,0 +1,130 @@
+"""Classifiers over balanced training rows, scored on held-out rows.
+
+Tree learners are MLlib estimators. MLlib has no grouped fit, so a
+per-ticker model is one distributed fit per ticker; fits are submitted
+from a small thread pool so several run at once on the cluster. For
+universes of thousands of tickers, fit once over the pooled,
+per-ticker-standardised rows instead (``by_ticker=False``).
+
+Every learner returns ``(ticker, bar_date, prediction, probability)``,
+the probability indexed by class code 0 Hold, 1 Sell, 2 Buy.
+"""
+
+from __future__ import annotations
+
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    GBTClassifier,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickwise.operators.evaluation import argmax_class
+
+SEED = 42
+MAX_DEPTH = 30  # the deepest tree MLlib grows; the reference grows trees to purity
+PARALLEL_FITS = 4
+
+
+def _vectors(df: DataFrame) -> DataFrame:
+    return df.withColumn("v", array_to_vector("features"))
+
+
+def random_forest_estimator(trees: int = 100, seed: int = SEED):
+    return RandomForestClassifier(
+        featuresCol="v",
+        labelCol="target",
+        numTrees=trees,
+        featureSubsetStrategy="sqrt",
+        impurity="gini",
+        maxDepth=MAX_DEPTH,
+        seed=seed,
+    )
+
+
+def decision_tree_estimator(seed: int = SEED):
+    return DecisionTreeClassifier(featuresCol="v", labelCol="target", impurity="gini", maxDepth=MAX_DEPTH, seed=seed)
+
+
+def _fit_score(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
+    model = estimator.fit(_vectors(train).withColumn("target", F.col("target").cast("double")))
+    scored = model.transform(_vectors(test))
+    return scored.select(
+        "ticker",
+        "bar_date",
+        F.col("prediction").cast("int").alias("prediction"),
+        vector_to_array("probability").alias("probability"),
+    )
+
+
+def _gbt_fit_score(train: DataFrame, test: DataFrame, rounds: int, depth: int, rate: float, seed: int) -> DataFrame:
+    """One-vs-rest binary boosted trees, probabilities normalised over the three classes."""
+    tv = _vectors(train)
+    scored = _vectors(test).select("ticker", "bar_date", "v")
+    for c in range(3):
+        gbt = GBTClassifier(
+            featuresCol="v", labelCol="_y", maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed,
+            predictionCol=f"_pred{c}", probabilityCol=f"_prob{c}", rawPredictionCol=f"_raw{c}",
+        )
+        model = gbt.fit(tv.withColumn("_y", (F.col("target") == c).cast("double")))
+        scored = model.transform(scored).withColumn(f"_p{c}", vector_to_array(f"_prob{c}")[1]).drop(
+            f"_pred{c}", f"_prob{c}", f"_raw{c}"
+        )
+    total = F.col("_p0") + F.col("_p1") + F.col("_p2")
+    probs = [F.col(f"_p{c}") / total for c in range(3)]
+    return scored.select(
+        "ticker", "bar_date", argmax_class(*probs).alias("prediction"), F.array(*probs).alias("probability")
+    )
+
+
+def _tickers(df: DataFrame) -> list[str]:
+    # One name per ticker with training rows: a list the size of the universe, not of the data.
+    return sorted(r.ticker for r in df.select("ticker").distinct().collect())
+
+
+def per_ticker(train: DataFrame, test: DataFrame, fit_score, by_ticker: bool = True) -> DataFrame:
+    """Run ``fit_score(train_rows, test_rows)`` per ticker (or once, pooled) and stack the results."""
+    if not by_ticker:
+        return fit_score(train, test)
+    train = train.persist()
+    names = _tickers(train)
+    if not names:
+        return test.sparkSession.createDataFrame([], "ticker string, bar_date date, prediction int, probability array<double>")
+
+    def one(t: str) -> DataFrame:
+        return fit_score(train.where(F.col("ticker") == t), test.where(F.col("ticker") == t))
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        parts = list(pool.map(one, names))
+    train.unpersist()
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def random_forest(train: DataFrame, test: DataFrame, trees: int = 100, seed: int = SEED, by_ticker: bool = True):
+    """Bootstrapped Gini trees with sqrt(p) features per split."""
+    return per_ticker(train, test, lambda a, b: _fit_score(random_forest_estimator(trees, seed), a, b), by_ticker)
+
+
+def decision_tree(train: DataFrame, test: DataFrame, seed: int = SEED, by_ticker: bool = True):
+    """One Gini tree, grown as deep as MLlib allows."""
+    return per_ticker(train, test, lambda a, b: _fit_score(decision_tree_estimator(seed), a, b), by_ticker)
+
+
+def boosted_trees(
+    train: DataFrame,
+    test: DataFrame,
+    rounds: int = 100,
+    depth: int = 6,
+    rate: float = 0.3,
+    seed: int = SEED,
+    by_ticker: bool = True,
+):
+    """Gradient-boosted trees, one binary booster per class."""
+    return per_ticker(train, test, lambda a, b: _gbt_fit_score(a, b, rounds, depth, rate, seed), by_ticker)
