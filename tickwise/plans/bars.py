@@ -233,3 +233,70 @@ LEFT JOIN (SELECT ticker, count(*) AS bar_dates, count(*) FILTER (WHERE versions
                   min(bar_date) AS first_date, max(bar_date) AS last_date
            FROM dates GROUP BY ticker) x USING (ticker)
 """
+
+
+def reconcile(fetches: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every download in the manifest or the landed rows, checked against each other.
+
+    Landed rows are first collapsed per download and distinct row, so
+    repeated landings are counted without holding them; the manifest joins
+    by ``fetch_id`` (one row per download on each side).
+    """
+    copies = landed.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_fetch = copies.groupBy("fetch_id").agg(
+        F.first("ticker").alias("landed_ticker"),
+        F.sum("copies").alias("landed_rows"),
+        F.countDistinct("bar_date").alias("distinct_dates"),
+        (F.max("copies") > 1).alias("landed_twice"),
+    )
+    dates = copies.select("fetch_id", "bar_date").distinct()
+    man = fetches.select("fetch_id", "ticker", "status", "rows_reported", "window_start", "window_end")
+    outside = (
+        dates.join(man.select("fetch_id", "window_start", "window_end"), "fetch_id")
+        .groupBy("fetch_id")
+        .agg(
+            F.count(
+                F.when((F.col("bar_date") < F.col("window_start")) | (F.col("bar_date") >= F.col("window_end")), 1)
+            ).alias("outside_window")
+        )
+    )
+    out = man.join(per_fetch, "fetch_id", "full").join(outside, "fetch_id", "left")
+    in_manifest = F.col("window_start").isNotNull()
+    return out.select(
+        "fetch_id",
+        F.coalesce("ticker", "landed_ticker").alias("ticker"),
+        "status",
+        "rows_reported",
+        F.coalesce("landed_rows", F.lit(0)).cast("bigint").alias("landed_rows"),
+        F.coalesce("distinct_dates", F.lit(0)).cast("bigint").alias("distinct_dates"),
+        F.when(in_manifest, F.coalesce("outside_window", F.lit(0))).cast("bigint").alias("outside_window"),
+        in_manifest.alias("in_manifest"),
+        F.coalesce("landed_twice", F.lit(False)).alias("landed_twice"),
+    )
+
+
+def reconcile_fetch_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Downloads checked against the manifest: missing manifests, failed or partial downloads, repeats."""
+    return reconcile(tables.bar_fetches(spark, root), tables.bars_landed(spark, root))
+
+
+RECONCILE_FETCH_MANIFEST_SQL = """
+WITH c AS (
+  SELECT fetch_id, ticker, bar_date, open, high, low, close, adj_close, volume, fetched_at, count(*) AS copies
+  FROM bars_landed GROUP BY ALL
+), l AS (
+  SELECT fetch_id, any_value(ticker) AS landed_ticker, sum(copies) AS landed_rows,
+         count(DISTINCT bar_date) AS distinct_dates, max(copies) > 1 AS landed_twice
+  FROM c GROUP BY fetch_id
+), o AS (
+  SELECT d.fetch_id, count(*) FILTER (WHERE d.bar_date < f.window_start OR d.bar_date >= f.window_end) AS outside_window
+  FROM (SELECT DISTINCT fetch_id, bar_date FROM c) d JOIN bar_fetches f USING (fetch_id) GROUP BY d.fetch_id
+)
+SELECT coalesce(f.fetch_id, l.fetch_id) AS fetch_id, coalesce(f.ticker, l.landed_ticker) AS ticker, f.status,
+       f.rows_reported, CAST(coalesce(l.landed_rows, 0) AS BIGINT) AS landed_rows,
+       coalesce(l.distinct_dates, 0) AS distinct_dates,
+       CASE WHEN f.fetch_id IS NOT NULL THEN coalesce(o.outside_window, 0) END AS outside_window,
+       f.fetch_id IS NOT NULL AS in_manifest, coalesce(l.landed_twice, false) AS landed_twice
+FROM bar_fetches f FULL JOIN l ON l.fetch_id = f.fetch_id
+LEFT JOIN o ON o.fetch_id = coalesce(f.fetch_id, l.fetch_id)
+"""

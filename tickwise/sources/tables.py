@@ -7,6 +7,8 @@ reach the Parquet scan, because nothing here forces a projection.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise import schema
@@ -42,3 +44,18 @@ def csv_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def model_scores(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "model_scores", schema.MODEL_SCORES)
+
+
+def read_stream(spark: SparkSession, root: str, name: str, struct, files_per_batch: int = 1):
+    """The table as a file stream with a declared schema, ``files_per_batch`` files per micro-batch.
+
+    A table stored as a folder of files streams from that folder; a table
+    stored as a single file streams from its parent folder, filtered to its
+    file name, since file streams watch folders.
+    """
+    path = table_path(root, name)
+    local = path.removeprefix("file:")
+    reader = spark.readStream.schema(struct).option("maxFilesPerTrigger", files_per_batch)
+    if "://" not in local and os.path.isfile(local):
+        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
