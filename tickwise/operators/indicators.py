@@ -165,13 +165,16 @@ BAR_FIELDS = ["ticker", "bar_date", "open", "high", "low", "close", "volume"]
 def indicator_table(bars: DataFrame) -> DataFrame:
     """Curated bars widened with the 4 price metrics and 27 indicator columns.
 
-    One shuffle by ticker feeds the grouped recursive pass; the window
-    indicators then reuse its partitioning, so the whole table costs one
-    exchange and one sort on top of the curated bars.
+    The window indicators run first, over one shuffle by ticker; the grouped
+    recursive pass then reuses that partitioning (its input is already
+    clustered by ticker) and carries the window columns through, so the
+    whole table costs one exchange and one sort on top of the curated bars.
+    Running the grouped pass first would cost a second exchange, because
+    Spark cannot see that its output is still partitioned by ticker.
     """
-    base = smoothed(bars.select(*BAR_FIELDS), SMOOTHED_COLUMNS, keep=BAR_FIELDS)
     wide = (
-        base.transform(rolling_extremes)
+        bars.select(*BAR_FIELDS)
+        .transform(rolling_extremes)
         .transform(price_metrics)
         .transform(sma)
         .transform(stochastic)
@@ -182,7 +185,8 @@ def indicator_table(bars: DataFrame) -> DataFrame:
         .transform(daily_return)
         .transform(open_change_pct)
     )
-    return wide.select(*BAR_FIELDS, *schema.INDICATOR_COLUMNS)
+    windowed = [c for c in wide.columns if c not in SMOOTHED_COLUMNS]
+    return smoothed(wide, SMOOTHED_COLUMNS, keep=windowed).select(*BAR_FIELDS, *schema.INDICATOR_COLUMNS)
 
 
 def complete_rows(table: DataFrame) -> DataFrame:

@@ -152,11 +152,11 @@ def indicator_snapshot(bars: DataFrame, as_of: dt.date) -> DataFrame:
     value.
     """
     rows = bars.where(F.col("bar_date") <= F.lit(as_of))
-    smoothed = ind.smoothed(rows, ["macd", "macd_signal", "macd_histogram", "rsi", "atr"],
-                            keep=ind.BAR_FIELDS)
-    table = smoothed.transform(ind.stochastic).transform(ind.bollinger).transform(ind.sma)
-    last = table.withColumn("_last", F.lead("bar_date").over(by_ticker()).isNull())
-    return last.where("_last").select("ticker", "bar_date", *SNAPSHOT_COLUMNS)
+    table = rows.transform(ind.stochastic).transform(ind.bollinger).transform(ind.sma)
+    table = table.withColumn("_last", F.lead("bar_date").over(by_ticker()).isNull())
+    keep = [c for c in table.columns if c not in ("macd", "macd_histogram", "rsi", "atr")]
+    smoothed = ind.smoothed(table, ["macd", "macd_signal", "macd_histogram", "rsi", "atr"], keep=keep)
+    return smoothed.where("_last").select("ticker", "bar_date", *SNAPSHOT_COLUMNS)
 
 
 def latest_indicator_snapshot(spark: SparkSession, root: str) -> DataFrame:
