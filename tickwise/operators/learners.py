@@ -62,15 +62,27 @@ def _fit_score(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def _gbt_fit_score(train: DataFrame, test: DataFrame, rounds: int, depth: int, rate: float, seed: int) -> DataFrame:
-    """One-vs-rest binary boosted trees, probabilities normalised over the three classes."""
-    tv = _vectors(train)
-    scored = _vectors(test).select("ticker", "bar_date", "v")
-    for c in range(3):
-        gbt = GBTClassifier(
-            featuresCol="v", labelCol="_y", maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed,
-            predictionCol=f"_pred{c}", probabilityCol=f"_prob{c}", rawPredictionCol=f"_raw{c}",
+    """One-vs-rest binary boosted trees, probabilities normalised over the three classes.
+
+    Boosting is a chain of small jobs, so the three class boosters are
+    fitted concurrently.
+    """
+    tv = _vectors(train).persist()
+
+    def fit(c: int):
+        gbt = (
+            GBTClassifier(featuresCol="v", labelCol="_y", maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed)
+            .setPredictionCol(f"_pred{c}")
+            .setProbabilityCol(f"_prob{c}")
+            .setRawPredictionCol(f"_raw{c}")
         )
-        model = gbt.fit(tv.withColumn("_y", (F.col("target") == c).cast("double")))
+        return gbt.fit(tv.withColumn("_y", (F.col("target") == c).cast("double")))
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        models = list(pool.map(fit, range(3)))
+    tv.unpersist()
+    scored = _vectors(test).select("ticker", "bar_date", "v")
+    for c, model in enumerate(models):
         scored = model.transform(scored).withColumn(f"_p{c}", vector_to_array(f"_prob{c}")[1]).drop(
             f"_pred{c}", f"_prob{c}", f"_raw{c}"
         )
