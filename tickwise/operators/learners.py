@@ -100,12 +100,15 @@ def _tickers(df: DataFrame) -> list[str]:
 
 def per_ticker(train: DataFrame, test: DataFrame, fit_score, by_ticker: bool = True) -> DataFrame:
     """Run ``fit_score(train_rows, test_rows)`` per ticker (or once, pooled) and stack the results."""
+    empty = "ticker string, bar_date date, prediction int, probability array<double>"
     if not by_ticker:
+        if train.isEmpty():
+            return test.sparkSession.createDataFrame([], empty)
         return fit_score(train, test)
     train = train.persist()
     names = _tickers(train)
     if not names:
-        return test.sparkSession.createDataFrame([], "ticker string, bar_date date, prediction int, probability array<double>")
+        return test.sparkSession.createDataFrame([], empty)
 
     def one(t: str) -> DataFrame:
         return fit_score(train.where(F.col("ticker") == t), test.where(F.col("ticker") == t))

@@ -133,7 +133,7 @@ def fit_all(z: DataFrame) -> DataFrame:
 
 def evaluate(scores: DataFrame) -> DataFrame:
     """Leaderboard of held-out metrics with the best model flagged, per ticker."""
-    held = ev.held_out(scores, scores.select(*KEY, "target").distinct())
+    held = ev.held_out(scores.drop("target"), scores.select(*KEY, "target").distinct())
     board = ev.leaderboard(ev.metrics(ev.confusion_counts(held)))
     best = ev.best_models(ev.metrics(ev.confusion_counts(held))).where(~F.col("include_ensemble"))
     flagged = board.join(best.select("ticker", F.col("model").alias("_best")), "ticker", "left")
