@@ -37,6 +37,7 @@ CASES = [
     (scores, "best_model", "BEST_MODEL_SQL"),
     (scores, "signal_hit", "SIGNAL_HIT_SQL"),
     (scores, "predicted_signal_by_bar", "PREDICTED_SIGNAL_BY_BAR_SQL"),
+    (scores, "model_signal_backtest", "MODEL_SIGNAL_BACKTEST_SQL"),
     (csv_jobs, "write_symbol_csv", "WRITE_SYMBOL_CSV_SQL"),
 ]
 

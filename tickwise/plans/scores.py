@@ -252,3 +252,29 @@ SELECT b.ticker, b.bar_date, x.model, s.prediction AS predicted_signal
 FROM bars b JOIN best x ON x.ticker = b.ticker AND NOT x.include_ensemble
 LEFT JOIN scores s ON s.ticker = b.ticker AND s.bar_date = b.bar_date AND s.model = x.model
 """
+
+
+def _model_signal_backtest_sql() -> str:
+    from tickwise.plans.backtests import _SIGNAL_SQL
+    from tickwise.plans.indicators import BUILD_FEATURE_MATRIX_SQL
+
+    strategy = _SIGNAL_SQL[_SIGNAL_SQL.index("), pos AS (") :]
+    return (
+        _HELD_OUT_SQL
+        + _BEST_SQL
+        + ", fm AS (" + BUILD_FEATURE_MATRIX_SQL + "\n"
+        + """), sig AS (
+  SELECT f.ticker, f.bar_date, b.close, coalesce(s.prediction, 0) AS signal, x.model
+  FROM fm f JOIN bars b USING (ticker, bar_date)
+  JOIN best x ON x.ticker = f.ticker AND NOT x.include_ensemble
+  LEFT JOIN scores s ON s.ticker = f.ticker AND s.bar_date = f.bar_date AND s.model = x.model
+"""
+        + strategy
+        + """
+SELECT s.ticker, m.model, s.total_return, s.sharpe_ratio, s.max_drawdown, s.final_value
+FROM summary s JOIN (SELECT DISTINCT ticker, model FROM sig) m USING (ticker)
+"""
+    )
+
+
+MODEL_SIGNAL_BACKTEST_SQL = _model_signal_backtest_sql()
