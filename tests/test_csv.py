@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 import compare
-import csv_reference
+import csv_plain
 from tickwise.plans import csv_jobs
 from tickwise.sources import csv_text, sinks
 
@@ -29,7 +29,7 @@ def _rows(df, cols):
 def test_clean_and_rejects_match_plain_python(spark, name):
     root = compare.data_dir(name)
     files, lines = _lines_and_files(root)
-    good, bad = csv_reference.clean(files, lines)
+    good, bad = csv_plain.clean(files, lines)
     got_good = _rows(csv_jobs.clean_csv_bars(spark, root), csv_text.CLEAN_COLUMNS)
     got_bad = _rows(csv_jobs.csv_rejects(spark, root), ["file_path", "line_no", "reason", "text"])
     assert got_bad == sorted(bad, key=lambda t: (t[0], t[1]))

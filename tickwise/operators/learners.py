@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tickwise.operators.evaluation import argmax_class
 
 SEED = 42
-MAX_DEPTH = 30  # the deepest tree MLlib grows; the reference grows trees to purity
+MAX_DEPTH = 30  # trees are meant to grow to purity; 30 is the deepest MLlib allows
 PARALLEL_FITS = 4
 
 
