@@ -36,7 +36,10 @@ def curate_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Write the curated score table (partitioned by model) and read it back."""
     out = new_run_dir(spark, "curate_model_scores")
     scores = curated_scores(spark, root)
-    scores.repartition("model").sortWithinPartitions("ticker", "bar_date").write.mode(
+    # One folder per model, but rows spread over tasks by (model, ticker): only
+    # five models exist, so partitioning by model alone would funnel every
+    # score through five tasks.
+    scores.repartition("model", "ticker").sortWithinPartitions("model", "ticker", "bar_date").write.mode(
         "errorifexists"
     ).partitionBy("model").parquet(out)
     back = spark.read.parquet(out)
