@@ -97,3 +97,14 @@ def test_symbol_csv_round_trip(spark, tmp_path):
     sinks.write_combined_csv(bars, combined)
     again = sinks.read_combined_csv(spark, combined).select(*bars.columns)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, bars.collect()), key=str)
+
+
+def test_union_keeps_every_row_of_both_sources(spark):
+    root = compare.data_dir("odd")
+    out = csv_jobs.union_bar_sources(spark, root)
+    assert out.columns == csv_jobs.UNION_COLUMNS
+    landed = compare.duckdb_frame(root, csv_jobs.WRITE_SYMBOL_CSV_SQL)
+    csv_rows = csv_jobs.csv_text.clean_bars(csv_jobs._parsed(spark, root)).count()
+    assert out.where("file_path IS NULL").count() == len(landed)
+    assert out.where("file_path IS NOT NULL").count() == csv_rows
+    assert out.where("file_path IS NOT NULL AND adj_close IS NOT NULL").count() == 0
