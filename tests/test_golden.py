@@ -135,3 +135,17 @@ def test_series_restart_per_ticker(spark):
     both = ind.indicator_table(a.unionByName(b)).orderBy("ticker", "bar_date").collect()
     alone = ind.indicator_table(a).orderBy("bar_date").collect()
     assert [r.daily_return for r in both if r.ticker == "A"] == [r.daily_return for r in alone]
+
+
+def test_curation_ignores_row_order_and_partitioning(spark):
+    import compare
+    from pyspark.sql import functions as F
+
+    from tickwise.operators.curate import latest_valid_bars
+    from tickwise.sources import tables
+
+    landed = tables.bars_landed(spark, compare.data_dir("odd"))
+    shuffled = landed.repartition(7, "fetch_id").orderBy(F.rand(5))
+    a = sorted(tuple(r) for r in latest_valid_bars(landed).collect())
+    b = sorted(tuple(r) for r in latest_valid_bars(shuffled).collect())
+    assert a == b
