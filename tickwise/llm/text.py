@@ -34,19 +34,20 @@ def worker_state(name: str, make: Callable[[], Any]) -> Any:
     return held[name]
 
 
-def with_columns(df: DataFrame, passed: Callable, fields: str, drop: tuple[str, ...] = ()) -> DataFrame:
+def with_columns(df: DataFrame, passed: Callable, fields: str, drop: tuple[str, ...] = (), most: int = SLICE_BYTES) -> DataFrame:
     """``df`` with the columns that ``passed`` computes for each Arrow slice.
 
     ``passed(batch)`` returns one array for each field of the DDL string
     ``fields``. A column of ``df`` with the name of a new one is replaced.
-    ``drop`` names columns that ``passed`` reads but the result leaves out.
+    ``drop`` names columns that ``passed`` reads but the result leaves out;
+    ``most`` is the size of a slice in bytes.
     """
     new = T.StructType.fromDDL(fields)
     df = df.drop(*(n for n in new.names if n not in drop))
     keep = [f for f in df.schema.fields if f.name not in drop]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most):
             columns = [batch.column(f.name) for f in keep] + list(passed(batch))
             yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in keep] + new.names)
 

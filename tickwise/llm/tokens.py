@@ -7,15 +7,18 @@ looking them up is many times faster than encoding each text.
 
 from __future__ import annotations
 
+from string import punctuation
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tickwise.llm.text import worker_state
 
 #: Words remembered by one worker before it starts afresh; about 150 bytes each.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 _JOINED = 1000
 
 
@@ -23,49 +26,70 @@ class WordIds:
     def __init__(self, path: str, plain_specials: bool) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_specials
-        self.mark, self.mark_id = next((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items())
-        self.marker = Tokenizer.from_file(path)
+        #: The same model for ASCII words in lower case, which need no other preparation.
+        self.simple = Tokenizer(self.tokenizer.model)
+        self.simple.pre_tokenizer = WhitespaceSplit()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_piece[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
         self._clear()
 
     def _clear(self) -> None:
         self.at = {"": 0}
         self.begin, self.ids, self.used = np.zeros(2, np.int64), np.zeros(1 << 20, np.int32), 0
-        self.words = 1
 
-    def _add(self, words: list[str]) -> None:
-        """Encode new words, many in one call with a special token between them."""
-        odd = [w for w in words if self.mark in w or "<|" in w]
-        plain = [w for w in words if "<|" not in w] if odd else words
-        found = [np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.int32) for w in odd]
-        sizes = [len(x) for x in found]
-        for i in range(0, len(plain), _JOINED):
-            part = plain[i : i + _JOINED]
-            ids = np.array(self.marker.encode(f" {self.mark} ".join([*part, ""]), add_special_tokens=False).ids, np.int32)
-            cut = np.flatnonzero(ids == self.mark_id)
-            found.append(ids[ids != self.mark_id])
-            sizes.extend(np.diff(cut, prepend=-1) - 1)
-        new = np.concatenate(found)
-        while self.used + len(new) > len(self.ids):
+    def _keep(self, words: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
+        while self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        self.ids[self.used : self.used + len(new)] = new
-        self.at.update(zip([*odd, *plain], range(self.words, self.words + len(words))))
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.at.update(zip(words, range(len(self.at), len(self.at) + len(words))))
         self.begin = np.concatenate((self.begin, self.used + np.cumsum(sizes, dtype=np.int64)))
-        self.used += len(new)
-        self.words += len(words)
+        self.used += len(ids)
+
+    def _add(self, words: list[str]) -> None:
+        """Encode new words, those of letters and closing punctuation many at a time.
+
+        Such a word is one piece for the tokenizer, or two, and the last token
+        of a piece is marked in the vocabulary, which tells the words apart.
+        """
+        simple, letters, odd = [], [], []
+        for word in words:
+            core = word.rstrip(punctuation)
+            if core and not core.isalpha():
+                odd.append((word, 0, word))
+            elif not word.isascii():
+                letters.append((word, 1 + (core != word), word))
+            elif core and core != word:
+                simple.append((word, 2, f"{core} {word[len(core):]}".lower()))
+            else:
+                simple.append((word, 1, word.lower()))
+        for tokenizer, group in ((self.simple, simple), (self.tokenizer, letters)):
+            for i in range(0, len(group), _JOINED):
+                part, pieces, text = zip(*group[i : i + _JOINED])
+                ids = np.array(tokenizer.encode(" ".join(text), add_special_tokens=False).ids, np.int32)
+                end, last = np.flatnonzero(self.ends_piece[ids]) + 1, np.cumsum(pieces) - 1
+                if len(end) == last[-1] + 1:
+                    self._keep(part, np.diff(end[last], prepend=0), ids)
+                else:
+                    odd += group[i : i + _JOINED]
+        if odd:
+            found = [self.tokenizer.encode(word, add_special_tokens=False).ids for word, _, _ in odd]
+            self._keep([x[0] for x in odd], [len(x) for x in found], np.concatenate([np.array(x, np.int32) for x in found]))
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each text's followed by ``end``, and how many each has; null is empty."""
-        if self.words > REMEMBERED:
+        if len(self.at) > REMEMBERED:
             self._clear()
-        words: list[str] = []
-        counts = []
-        for text in pc.fill_null(texts, "").to_pylist():
-            own = text.replace("\n", " ").split(" ")
-            words += own
-            counts.append(len(own))
-        if new := [w for w in dict.fromkeys(words) if w not in self.at]:
+        texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # names of special tokens keep their case
+            texts = pc.ascii_lower(texts)
+        split = pc.split_pattern(texts, " ")
+        counts = split.value_lengths().to_numpy()
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [w for w in distinct if w not in self.at]:
             self._add(new)
-        k = np.fromiter(map(self.at.__getitem__, words), np.int64, len(words))
+        k = np.fromiter(map(self.at.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         begin, size = self.begin[k], self.begin[k + 1] - self.begin[k]
         last = np.cumsum(counts) - 1  # the last word of each text
         ends = np.cumsum(size)
