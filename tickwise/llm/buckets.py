@@ -21,8 +21,8 @@ def into_cells(members: DataFrame, keys: list[str], spread: str, chunk: int) ->
     Adds ``cell``, ``part`` (the member's chunk) and ``mixed`` (true if the
     cell pairs two different chunks; pairs within a chunk then meet elsewhere).
     """
-    sizes = members.groupBy(*keys).agg(F.ceil(F.count("*") / chunk).cast("int").alias("parts"), F.count("*").alias("size"))
-    sizes = sizes.filter("size > 1").drop("size")
+    sizes = members.groupBy(*keys).agg(F.ceil(F.count("*") / chunk).cast("int").alias("parts"), F.count("*").alias("in_bucket"))
+    sizes = sizes.filter("in_bucket > 1").drop("in_bucket")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     return (
         members.join(sizes, keys)
@@ -30,7 +30,7 @@ def into_cells(members: DataFrame, keys: list[str], spread: str, chunk: int) ->
         .withColumn("other", other)
         .withColumn("cell", F.xxhash64(*keys, F.least("part", "other"), F.greatest("part", "other")))
         .withColumn("mixed", F.col("part") != F.col("other"))
-        .drop(*keys, "parts", "other")
+        .drop("parts", "other")
     )
 
 
