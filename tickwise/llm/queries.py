@@ -56,8 +56,8 @@ def held_out(parts: int, part: int) -> Column:
 def warc_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives and read back each one's payload size, digest and kind of record."""
     pages = table(spark, folder, "pages")
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit("").cast("binary"))
-    records = pages.select(F.col("page_id").alias("record_id"), F.col("url").alias("uri"), payload.alias("payload"))
+    payload = F.col("html").cast("binary").alias("payload")
+    records = pages.select(F.col("page_id").alias("record_id"), F.col("url").alias("uri"), payload)
     archives = warc.write_archives(warc.mark_revisits(records))
     found = warc.payloads(warc.read_chunks(archives))
     ids = {"page_id": F.col("record_id").cast("long"), "refers_to": F.col("refers_to").cast("long")}

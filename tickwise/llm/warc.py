@@ -32,13 +32,14 @@ CHUNKS = """record_id string, record_type string, target_uri string, refers_to s
 
 
 def mark_revisits(records: DataFrame, least: int = LEAST_SHARED) -> DataFrame:
-    """``records`` (``record_id`` long, ``payload``) with ``digest`` and ``refers_to``.
+    """``record_id`` (long), ``uri`` and ``payload`` of ``records`` with ``digest`` and ``refers_to``.
 
     Of equal payloads of at least ``least`` bytes, that with the largest id is
-    stored and the others refer to it.
+    stored and the others refer to it. A null payload is an empty one.
     """
     spark = records.sparkSession
-    records = records.withColumn("digest", F.unhex(F.sha1("payload")))
+    payload = F.coalesce("payload", F.lit("").cast("binary")).alias("payload")
+    records = records.select("record_id", "uri", payload).withColumn("digest", F.unhex(F.sha1("payload")))
     shared = records.filter(F.octet_length("payload") >= least).groupBy("digest")
     shared = shared.agg(F.max("record_id").alias("stored"), F.count("*").alias("n")).filter("n > 1").drop("n")
     # as a table, its size is known before the join, which then moves no payload if it is small
@@ -88,8 +89,7 @@ def write_archives(records: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([uri])], names=["path"])
 
     work_root(spark)
-    columns = records.select("record_id", "uri", F.coalesce("payload", F.lit(b"")).alias("payload"), "digest", "refers_to")
-    return columns.mapInArrow(run, "path string").checkpoint()
+    return records.select("record_id", "uri", "payload", "digest", "refers_to").mapInArrow(run, "path string").checkpoint()
 
 
 def chunks_of(stream: gzip.GzipFile, size: int) -> Iterator[tuple]:
