@@ -18,7 +18,7 @@ from tickwise.llm.text import Words, byte_set, lists, slices, with_columns
 
 SWITCH = 12.0
 FIT_ROWS = 20_000
-SLICE = 8 << 20
+SLICE = 4 << 20
 UNKNOWN = "und"
 FEATURES = 1 << 16
 LETTERS = byte_set((0x61, 0x7A), (0x80, 0xFF))

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: ASCII bytes in lower case, others as they are.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32

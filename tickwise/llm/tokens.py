@@ -18,7 +18,7 @@ from tokenizers.pre_tokenizers import WhitespaceSplit
 from tickwise.llm.text import worker_state
 
 #: Words remembered by one worker before it starts afresh; about 150 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 _JOINED = 1000
 
 
