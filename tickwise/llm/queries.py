@@ -130,7 +130,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     files = token_scan.write_token_files(table(spark, folder, "documents"), tokenizer_path(), END_OF_TEXT)
     names = files.select("path", F.posexplode("doc_ids").alias("doc_no", "doc_id"))
     counts = token_scan.count_tokens(files, END_OF_TEXT)
-    return counts.join(names, ["path", "doc_no"]).select("doc_id", "n_tokens", "path", "first_token")
+    return counts.join(names.hint("merge"), ["path", "doc_no"]).select("doc_id", "n_tokens", "path", "first_token")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
