@@ -105,17 +105,22 @@ def per_ticker(train: DataFrame, test: DataFrame, fit_score, by_ticker: bool = T
         if train.isEmpty():
             return test.sparkSession.createDataFrame([], empty)
         return fit_score(train, test)
+    held = train.is_cached  # then its owner releases it
     train = train.persist()
     names = _tickers(train)
     if not names:
         return test.sparkSession.createDataFrame([], empty)
 
     def one(t: str) -> DataFrame:
-        return fit_score(train.where(F.col("ticker") == t), test.where(F.col("ticker") == t))
+        # A ticker's rows are bounded by the calendar. In one partition and a fixed order,
+        # a fit is a chain of small tasks and doesn't depend on the session's partitions.
+        own = train.where(F.col("ticker") == t).repartition(1).sortWithinPartitions("bar_date", "target", "features")
+        return fit_score(own, test.where(F.col("ticker") == t))
 
     with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
         parts = list(pool.map(one, names))
-    train.unpersist()
+    if not held:
+        train.unpersist()
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

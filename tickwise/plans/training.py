@@ -18,6 +18,7 @@ from tickwise.plans.bars import curated_bars
 from tickwise.plans.indicators import build_feature_matrix, feature_matrix
 from tickwise.plans.scores import best_model as landed_best_model
 from tickwise.sources import tables
+from tickwise.workspace import work_root
 
 KEY = ["ticker", "bar_date"]
 
@@ -132,7 +133,13 @@ def fit_all(z: DataFrame) -> DataFrame:
 
 
 def evaluate(scores: DataFrame) -> DataFrame:
-    """Leaderboard of held-out metrics with the best model flagged, per ticker."""
+    """Leaderboard of held-out metrics with the best model flagged, per ticker.
+
+    The scores are stored first: several branches read them, and each would
+    otherwise run the learners again.
+    """
+    work_root(scores.sparkSession)
+    scores = scores.checkpoint()
     held = ev.held_out(scores.drop("target"), scores.select(*KEY, "target").distinct())
     board = ev.leaderboard(ev.metrics(ev.confusion_counts(held)))
     best = ev.best_models(ev.metrics(ev.confusion_counts(held))).where(~F.col("include_ensemble"))
@@ -180,14 +187,14 @@ def score_history(spark: SparkSession, root: str) -> DataFrame:
     """Every complete bar scored by its ticker's best base model, scaled with its training scaler."""
     rows = split_feature_rows(spark, root)
     stats = prep.scaler_stats(rows)
-    z = prep.standardize(rows, stats)
+    complete = prep.standardize(scored_feature_rows(spark, root), stats)
     best = landed_best_model(spark, root).where(~F.col("include_ensemble")).select("ticker", "model")
-    train = _balanced(z).persist()
+    train = _balanced(prep.standardize(rows, stats)).persist()
     parts = []
     for m, fn in MODEL_FITS.items():
         chosen = best.where(F.col("model") == m).select("ticker")
         tr = train.join(chosen, "ticker", "left_semi")
-        te = z.join(chosen, "ticker", "left_semi")
+        te = complete.join(chosen, "ticker", "left_semi")
         parts.append(fn(tr, te).withColumn("model", F.lit(m)))
     out = parts[0]
     for p in parts[1:]:
