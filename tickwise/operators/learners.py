@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from tickwise.operators.evaluation import argmax_class
 
 SEED = 42
+#: Candidate thresholds of a feature, enough to part neighbouring values of a few hundred rows.
+MAX_BINS = 512
 MAX_DEPTH = 30  # trees are meant to grow to purity; 30 is the deepest MLlib allows
 PARALLEL_FITS = 4
 
@@ -37,6 +39,7 @@ def _vectors(df: DataFrame) -> DataFrame:
 def random_forest_estimator(trees: int = 100, seed: int = SEED):
     return RandomForestClassifier(
         featuresCol="v",
+        maxBins=MAX_BINS,
         labelCol="target",
         numTrees=trees,
         featureSubsetStrategy="sqrt",
@@ -47,7 +50,9 @@ def random_forest_estimator(trees: int = 100, seed: int = SEED):
 
 
 def decision_tree_estimator(seed: int = SEED):
-    return DecisionTreeClassifier(featuresCol="v", labelCol="target", impurity="gini", maxDepth=MAX_DEPTH, seed=seed)
+    return DecisionTreeClassifier(
+        featuresCol="v", maxBins=MAX_BINS, labelCol="target", impurity="gini", maxDepth=MAX_DEPTH, seed=seed
+    )
 
 
 def _fit_score(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -71,7 +76,8 @@ def _gbt_fit_score(train: DataFrame, test: DataFrame, rounds: int, depth: int, r
 
     def fit(c: int):
         gbt = (
-            GBTClassifier(featuresCol="v", labelCol="_y", maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed)
+            GBTClassifier(featuresCol="v", maxBins=MAX_BINS, labelCol="_y", maxIter=rounds, maxDepth=depth, stepSize=rate)
+            .setSeed(seed)
             .setPredictionCol(f"_pred{c}")
             .setProbabilityCol(f"_prob{c}")
             .setRawPredictionCol(f"_raw{c}")
