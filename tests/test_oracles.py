@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import compare
-from tickwise.plans import backtests, bars, csv_jobs, indicators, merge, scores
+from tickwise.plans import backtests, bars, csv_jobs, history, indicators, merge, scores
 
 CASES = [
     (bars, "ingest_landed_bars", "INGEST_LANDED_BARS_SQL"),
@@ -38,6 +38,9 @@ CASES = [
     (scores, "signal_hit", "SIGNAL_HIT_SQL"),
     (scores, "predicted_signal_by_bar", "PREDICTED_SIGNAL_BY_BAR_SQL"),
     (scores, "model_signal_backtest", "MODEL_SIGNAL_BACKTEST_SQL"),
+    (backtests, "universe_portfolio", "UNIVERSE_PORTFOLIO_SQL"),
+    (history, "adjust_bars", "ADJUST_BARS_SQL"),
+    (history, "plan_bar_downloads", "PLAN_BAR_DOWNLOADS_SQL"),
     (csv_jobs, "write_symbol_csv", "WRITE_SYMBOL_CSV_SQL"),
 ]
 

@@ -8,7 +8,7 @@ partitioning, so each job is one shuffle of the curated bars.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators import strategy as st
@@ -128,8 +128,6 @@ def monthly_returns(equity: DataFrame, capital: float = st.CAPITAL) -> DataFrame
         F.count(F.lit(1)).alias("bars"),
         F.max_by("portfolio_value", "bar_date").alias("month_end_value"),
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("ticker").orderBy("year", "month")
     prev = F.coalesce(F.lag("month_end_value").over(w), F.lit(capital))
     return monthly.withColumn("month_return", F.col("month_end_value") / prev - 1).select(
@@ -142,6 +140,44 @@ def monthly_strategy_returns(spark: SparkSession, root: str) -> DataFrame:
     return monthly_returns(_equity(spark, root))
 
 
+def universe_value(equity: DataFrame, capital: float = st.CAPITAL) -> DataFrame:
+    """Per date, value, return and drawdown of all tickers' accounts together.
+
+    A ticker keeps its last value on days without a bar, so the total moves
+    by each bar's change alone. Changes are summed per date, then along the
+    dates, of which there is at most one per calendar day. Sums are decimal:
+    they do not depend on row order and lose nothing when values shrink.
+    """
+    w = Window.partitionBy("ticker").orderBy("bar_date")
+    value, start = F.col("portfolio_value").cast("decimal(32,12)"), F.lit(capital).cast("decimal(32,12)")
+    previous = F.lag("position").over(w)
+    changes = equity.select(
+        "bar_date",
+        (value - F.coalesce(F.lag(value).over(w), start)).alias("change"),
+        (F.col("position") - F.coalesce(previous, F.lit(0))).alias("entered"),
+        F.when(previous.isNull(), start).alias("capital"),
+    )
+    daily = changes.groupBy("bar_date").agg(*(F.sum(c).alias(c) for c in ("change", "entered", "capital")))
+    by_date = Window.orderBy("bar_date")
+    every = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = daily.select(
+        "bar_date",
+        (F.sum("capital").over(every) + F.sum("change").over(by_date)).cast("double").alias("portfolio_value"),
+        F.sum("entered").over(by_date).alias("long_tickers"),
+    )
+    v, peak = F.col("portfolio_value"), F.max("portfolio_value").over(by_date)
+    return total.select(
+        "*",
+        F.coalesce(v / F.lag(v).over(by_date) - 1, F.lit(0.0)).alias("daily_return"),
+        ((peak - v) / peak).alias("drawdown"),
+    )
+
+
+def universe_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """The label strategy over all tickers as one portfolio, day by day."""
+    return universe_value(_equity(spark, root))
+
+
 _SIGNAL_SQL = CURATED_BARS_SQL + """
 , chg AS (
   SELECT ticker, bar_date, close,
@@ -229,3 +265,19 @@ SELECT base_ticker AS ticker, CAST(buy_threshold AS DOUBLE) AS buy_threshold,
 FROM summary
 """
 )
+
+UNIVERSE_PORTFOLIO_SQL = _SIGNAL_SQL + """
+, held AS (
+  SELECT d.bar_date, last_value(e.v IGNORE NULLS) OVER w AS v, last_value(e.position IGNORE NULLS) OVER w AS position
+  FROM (SELECT DISTINCT bar_date FROM eq) d CROSS JOIN (SELECT DISTINCT ticker FROM eq) t
+  LEFT JOIN eq e ON e.ticker = t.ticker AND e.bar_date = d.bar_date
+  WINDOW w AS (PARTITION BY t.ticker ORDER BY d.bar_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), total AS (
+  SELECT bar_date, sum(coalesce(v, 100.0)) AS value, count(*) FILTER (WHERE position = 1) AS long_tickers
+  FROM held GROUP BY bar_date
+)
+SELECT bar_date, value AS portfolio_value, long_tickers,
+       coalesce(value / lag(value) OVER (ORDER BY bar_date) - 1, 0) AS daily_return,
+       (max(value) OVER (ORDER BY bar_date) - value) / max(value) OVER (ORDER BY bar_date) AS drawdown
+FROM total
+"""

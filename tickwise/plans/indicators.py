@@ -112,15 +112,15 @@ def build_indicator_table(spark: SparkSession, root: str) -> DataFrame:
     return ind.indicator_table(_bars(spark, root))
 
 
-def feature_matrix(table: DataFrame) -> DataFrame:
-    """``(ticker, bar_date, target, features)`` for the complete rows of the indicator table.
+def feature_matrix(table: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(ticker, bar_date, *keep, target, features)`` for the complete rows of the indicator table.
 
     The label comes from ``daily_change_percent``, which the table computed
     over the full series, so dropping incomplete rows cannot shift it.
     """
     rows = ind.complete_rows(table).transform(threshold_label)
     return rows.select(
-        *KEY, "target", F.array(*[F.col(c) for c in schema.FEATURES]).alias("features")
+        *KEY, *keep, "target", F.array(*[F.col(c) for c in schema.FEATURES]).alias("features")
     )
 
 
