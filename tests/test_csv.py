@@ -4,6 +4,7 @@ import datetime as dt
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import compare
 import csv_plain
@@ -99,6 +100,23 @@ def test_symbol_csv_round_trip(spark, tmp_path):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, bars.collect()), key=str)
 
 
+def test_new_export_replaces_the_last_one(spark, tmp_path):
+    schema = "symbol string, date date, open double, high double, low double, close double, volume bigint"
+    exports = str(tmp_path / "exports")
+    for close in (1.0, 2.0):
+        bars = spark.createDataFrame([("A", dt.date(2024, 1, 2), 1.0, 2.0, 1.0, close, 10)], schema)
+        sinks.publish(spark, exports, lambda path: sinks.write_symbol_csv(bars, path))
+    with pytest.raises(ZeroDivisionError):  # an export that fails stays unknown to readers
+        sinks.publish(spark, exports, lambda path: 1 / 0)
+    assert [r.close for r in sinks.read_symbol_csv(spark, sinks.current_export(spark, exports)).collect()] == [2.0]
+
+
+def test_fields_of_a_line(spark):
+    lines = ["", ",a", "a,,", '"1,500",b', 'x "y, z" w,2']
+    rows = spark.createDataFrame([(t,) for t in lines], "text string").select(csv_text.split_fields(F.col("text")))
+    assert [r[0] for r in rows.collect()] == [[""], ["", "a"], ["a", "", ""], ['"1,500"', "b"], ['x "y, z" w', "2"]]
+
+
 def test_union_keeps_every_row_of_both_sources(spark):
     root = compare.data_dir("odd")
     out = csv_jobs.union_bar_sources(spark, root)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pandas as pd
 import pytest
 
 from tickwise.operators import evaluation as ev
@@ -26,13 +27,13 @@ def _bars(spark, closes, ticker="T"):
 
 
 def test_recursions_with_three_bar_windows():
-    close = [10.0, 11.0, 13.0, 12.0, 14.0]
-    ema = ema_series(close, 3)
+    close = pd.Series([10.0, 11.0, 13.0, 12.0, 14.0])
+    ema = ema_series(close, 3).tolist()
     assert ema[2:] == pytest.approx([11.75, 11.875, 12.9375])
-    rsi = rsi_series(close, 3)
+    rsi = rsi_series(close, 3).tolist()
     assert math.isnan(rsi[0]) and math.isnan(rsi[1])
     assert rsi[2:] == pytest.approx([100.0, 64.0, 82.692308], abs=1e-6)
-    atr = atr_series([c + 1 for c in close], [c - 1 for c in close], close, 3)
+    atr = atr_series(close + 1, close - 1, close, 3).tolist()
     assert atr == pytest.approx([0.0, 0.0, 2.333333, 2.222222, 2.481481], abs=1e-6)
 
 

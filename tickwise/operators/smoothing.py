@@ -10,8 +10,6 @@ operators partitioned by ticker need no second shuffle and no join back.
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -35,97 +33,54 @@ _SPARK_TYPES = {
 }
 
 
-def ema_series(x: list[float], n: int) -> list[float]:
+def wilder(x: pd.Series, n: int) -> pd.Series:
+    """``y_1 = x_1``, ``y_k = ((n - 1) * y_(k-1) + x_k) / n``."""
+    return x.ewm(alpha=1.0 / n, adjust=False).mean()
+
+
+def ema_series(x: pd.Series, n: int) -> pd.Series:
     """``y_1 = x_1``, ``y_k = (1 - a) * y_(k-1) + a * x_k`` with ``a = 2 / (n + 1)``."""
-    a = 2.0 / (n + 1)
-    b = 1.0 - a
-    out = [math.nan] * len(x)
-    if not x:
-        return out
-    y = x[0]
-    out[0] = y
-    for i in range(1, len(x)):
-        y = b * y + a * x[i]
-        out[i] = y
-    return out
-
-
-def macd_series(close: list[float]) -> tuple[list[float], list[float], list[float]]:
+    return x.ewm(span=n, adjust=False).mean()
+
+
+def macd_series(close: pd.Series) -> tuple[pd.Series, pd.Series, pd.Series]:
     """MACD 12/26 from row 26, its 9-bar signal from row 34 and the histogram."""
-    e12, e26 = ema_series(close, 12), ema_series(close, 26)
-    n = len(close)
-    line = [math.nan] * n
-    signal = [math.nan] * n
-    hist = [math.nan] * n
-    for i in range(25, n):
-        line[i] = e12[i] - e26[i]
-    if n > 25:
-        z = line[25]
-        for i in range(26, n):
-            z = 0.8 * z + 0.2 * line[i]
-            if i >= 33:
-                signal[i] = z
-                hist[i] = line[i] - z
-    return line, signal, hist
-
-
-def rsi_series(close: list[float], n: int = 14) -> list[float]:
-    """Wilder RSI: gains and losses smoothed as ``(13 G + gain) / 14``, shown from row 14."""
-    out = [math.nan] * len(close)
-    g = lo = 0.0
-    for i in range(len(close)):
-        if i > 0:
-            d = close[i] - close[i - 1]
-            g = ((n - 1) * g + max(d, 0.0)) / n
-            lo = ((n - 1) * lo + max(-d, 0.0)) / n
-        if i >= n - 1:
-            out[i] = 100.0 if lo == 0.0 else 100.0 - 100.0 / (1.0 + g / lo)
-    return out
-
-
-def atr_series(high: list[float], low: list[float], close: list[float], n: int = 14) -> list[float]:
+    line = (ema_series(close, 12) - ema_series(close, 26)).where(close.index >= 25)
+    signal = ema_series(line.iloc[25:], 9).reindex(close.index).where(close.index >= 33)
+    return line, signal, line - signal
+
+
+def rsi_series(close: pd.Series, n: int = 14) -> pd.Series:
+    """Wilder RSI: gains and losses smoothed from 0 on row 1, shown from row ``n``; 100 without losses."""
+    change = close.diff().fillna(0.0)
+    gain, loss = wilder(change.clip(lower=0.0), n), wilder(-change.clip(upper=0.0), n)
+    rsi = (100.0 - 100.0 / (1.0 + gain / loss.where(loss > 0))).where(loss > 0, 100.0)
+    return rsi.where(close.index >= n - 1)
+
+
+def atr_series(high: pd.Series, low: pd.Series, close: pd.Series, n: int = 14) -> pd.Series:
     """Wilder ATR: 0.0 on rows 1..n-1, the mean true range on row n, then smoothed."""
-    m = len(close)
-    out = [0.0] * m
-    tr = [0.0] * m
-    for i in range(m):
-        r = high[i] - low[i]
-        if i > 0:
-            r = max(r, abs(high[i] - close[i - 1]), abs(low[i] - close[i - 1]))
-        tr[i] = r
-    if m >= n:
-        s = 0.0
-        for i in range(n):
-            s += tr[i]
-        a = s / n
-        out[n - 1] = a
-        for i in range(n, m):
-            a = (a * (n - 1) + tr[i]) / n
-            out[i] = a
-    return out
-
-
-def _mask(values: list[float], first_row: int) -> list[float]:
-    return [math.nan if i < first_row - 1 else v for i, v in enumerate(values)]
+    before = close.shift()
+    true_range = pd.concat([high - low, (high - before).abs(), (low - before).abs()], axis=1).max(axis=1)
+    if len(close) < n:
+        return true_range * 0.0
+    start = pd.Series([true_range.iloc[:n].mean()], index=[n - 1])
+    return wilder(pd.concat([start, true_range.iloc[n:]]), n).reindex(close.index, fill_value=0.0)
 
 
 def _smooth_group(pdf: pd.DataFrame, keep: list[str], outputs: list[str]) -> pd.DataFrame:
     pdf = pdf.sort_values("bar_date", kind="stable").reset_index(drop=True)
-    close = pdf["close"].astype("float64").tolist()
+    close = pdf["close"].astype("float64")
     res = pdf[keep].copy()
-    if "ema_12" in outputs:
-        res["ema_12"] = _mask(ema_series(close, 12), 12)
-    if "ema_26" in outputs:
-        res["ema_26"] = _mask(ema_series(close, 26), 26)
+    for n in (12, 26):
+        if f"ema_{n}" in outputs:
+            res[f"ema_{n}"] = ema_series(close, n).where(close.index >= n - 1)
     if {"macd", "macd_signal", "macd_histogram"} & set(outputs):
-        line, signal, hist = macd_series(close)
-        res["macd"], res["macd_signal"], res["macd_histogram"] = line, signal, hist
+        res["macd"], res["macd_signal"], res["macd_histogram"] = macd_series(close)
     if "rsi" in outputs:
         res["rsi"] = rsi_series(close)
     if "atr" in outputs:
-        res["atr"] = atr_series(
-            pdf["high"].astype("float64").tolist(), pdf["low"].astype("float64").tolist(), close
-        )
+        res["atr"] = atr_series(pdf["high"].astype("float64"), pdf["low"].astype("float64"), close)
     return res[keep + outputs]
 
 

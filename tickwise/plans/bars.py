@@ -121,19 +121,20 @@ WHERE bar_date >= DATE '2026-06-30' - INTERVAL 1825 DAY AND bar_date < DATE '202
 """
 
 
-def display_symbols(tickers: DataFrame, instruments: DataFrame) -> DataFrame:
-    """``(ticker, symbol, asset_class)``: the trimmed display symbol, else the ticker itself.
+def with_display_symbol(rows: DataFrame, instruments: DataFrame) -> DataFrame:
+    """``rows`` with ``symbol``, the trimmed display symbol, else the ticker itself, and ``asset_class``.
 
     The instrument universe is one row per ticker, a dimension far smaller
     than the bars; the planner may broadcast it.
     """
-    inst = instruments.select("ticker", "symbol", "asset_class")
+    joined = rows.join(instruments.select("ticker", "symbol", "asset_class"), "ticker", "left")
     sym = F.trim(F.col("symbol"))
-    return tickers.join(inst, "ticker", "left").select(
-        "ticker",
-        F.when(sym.isNull() | (sym == ""), F.col("ticker")).otherwise(sym).alias("symbol"),
-        "asset_class",
-    )
+    return joined.withColumn("symbol", F.when(sym.isNull() | (sym == ""), F.col("ticker")).otherwise(sym))
+
+
+def display_symbols(tickers: DataFrame, instruments: DataFrame) -> DataFrame:
+    """``(ticker, symbol, asset_class)`` of each ticker."""
+    return with_display_symbol(tickers, instruments).select("ticker", "symbol", "asset_class")
 
 
 def tag_symbols(spark: SparkSession, root: str) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.plans.bars import CURATED_BARS_SQL, curated_bars, display_symbols
+from tickwise.plans.bars import CURATED_BARS_SQL, curated_bars, with_display_symbol
 from tickwise.sources import csv_text, sinks, tables
-from tickwise.workspace import new_run_dir
+from tickwise.workspace import work_root
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
@@ -35,23 +35,23 @@ def csv_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tagged_bars(spark: SparkSession, root: str) -> DataFrame:
-    bars = curated_bars(spark, root)
-    syms = display_symbols(bars.select("ticker").distinct(), tables.instruments(spark, root))
-    return bars.join(syms.select("ticker", "symbol"), "ticker").withColumnRenamed("bar_date", "date")
+    return with_display_symbol(curated_bars(spark, root), tables.instruments(spark, root)).withColumnRenamed(
+        "bar_date", "date"
+    )
 
 
 def write_symbol_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Export curated bars as one CSV folder per display symbol, and read the export back."""
-    out = new_run_dir(spark, "write_symbol_csv")
-    sinks.write_symbol_csv(_tagged_bars(spark, root), out)
-    return sinks.read_symbol_csv(spark, out)
+    """Export curated bars as one CSV folder per display symbol, in place of the last such export; read back."""
+    exports = f"{work_root(spark)}/exports/bars_by_symbol"
+    sinks.publish(spark, exports, lambda path: sinks.write_symbol_csv(_tagged_bars(spark, root), path))
+    return sinks.read_symbol_csv(spark, sinks.current_export(spark, exports))
 
 
 def write_combined_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Export all curated bars as one CSV dataset, and read it back."""
-    out = new_run_dir(spark, "write_combined_csv")
-    sinks.write_combined_csv(_tagged_bars(spark, root), out)
-    return sinks.read_combined_csv(spark, out)
+    """Export all curated bars as one CSV dataset, in place of the last such export; read back."""
+    exports = f"{work_root(spark)}/exports/all_bars"
+    sinks.publish(spark, exports, lambda path: sinks.write_combined_csv(_tagged_bars(spark, root), path))
+    return sinks.read_combined_csv(spark, sinks.current_export(spark, exports))
 
 
 UNION_COLUMNS = ["symbol", "bar_date", "open", "high", "low", "close", "adj_close", "volume", "file_path", "line_no"]
