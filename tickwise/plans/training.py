@@ -7,6 +7,9 @@ landed runs. ``train_symbol_models`` draws its own stratified split.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from tickwise.plans.bars import curated_bars
 from tickwise.plans.indicators import build_feature_matrix, feature_matrix
 from tickwise.plans.scores import best_model as landed_best_model
 from tickwise.sources import tables
-from tickwise.workspace import work_root
+from tickwise.workspace import new_run_dir, work_root
 
 KEY = ["ticker", "bar_date"]
 
@@ -40,10 +43,16 @@ def split_feature_rows(spark: SparkSession, root: str) -> DataFrame:
     return scored_feature_rows(spark, root).join(splits, KEY)
 
 
-def _standardized(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def _stored_scaler(rows: DataFrame) -> DataFrame:
+    """Each ticker's scaler, written as a table: what scales the training rows later scales the rows to score."""
+    path = new_run_dir(rows.sparkSession, "feature_scaler")
+    prep.scaler_stats(rows).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _standardized(spark: SparkSession, root: str) -> DataFrame:
     rows = split_feature_rows(spark, root)
-    stats = prep.scaler_stats(rows)
-    return prep.standardize(rows, stats), stats
+    return prep.standardize(rows, prep.scaler_stats(rows))
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
@@ -54,13 +63,13 @@ def stratified_split(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     """Z-scored features with each ticker's training statistics."""
-    z, _ = _standardized(spark, root)
+    z = _standardized(spark, root)
     return z.select(*KEY, "split", "target", "features")
 
 
 def scaler_statistics(spark: SparkSession, root: str) -> DataFrame:
-    """Each ticker's scaler: training mean, scale and row count per feature."""
-    return prep.scaler_long(prep.scaler_stats(split_feature_rows(spark, root)))
+    """Store each ticker's scaler: training mean, scale and row count per feature."""
+    return prep.scaler_long(_stored_scaler(split_feature_rows(spark, root)))
 
 
 def _balanced(z: DataFrame) -> DataFrame:
@@ -69,7 +78,7 @@ def _balanced(z: DataFrame) -> DataFrame:
 
 def smote_balance(spark: SparkSession, root: str) -> DataFrame:
     """Standardised training rows with synthetic minority rows up to the majority count."""
-    z, _ = _standardized(spark, root)
+    z = _standardized(spark, root)
     return _balanced(z).select("ticker", "bar_date", "target", "synthetic", "features")
 
 
@@ -99,7 +108,7 @@ def held_out_scores(z: DataFrame, model: str) -> DataFrame:
 
 def _job(model: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
-        z, _ = _standardized(spark, root)
+        z = _standardized(spark, root)
         return held_out_scores(z, model)
 
     run.__name__ = model
@@ -116,20 +125,30 @@ adaboost = _job("adaboost")
 
 def approx_knn_classify(spark: SparkSession, root: str) -> DataFrame:
     """KNN of held-out rows with LSH candidates, exact search for rows LSH leaves short."""
-    z, _ = _standardized(spark, root)
+    z = _standardized(spark, root)
     test = z.where(F.col("split") == "test")
     return _label(neighbors.approx_knn_classify(_balanced(z), test), test, "knn")
 
 
-def fit_all(z: DataFrame) -> DataFrame:
-    """Held-out scores of the five base models and their soft-vote ensemble."""
-    train = _balanced(z).persist()
-    test = z.where(F.col("split") == "test").persist()
-    parts = [_label(fn(train, test), test, m) for m, fn in MODEL_FITS.items()]
-    scores = parts[0]
-    for p in parts[1:]:
-        scores = scores.unionByName(p)
-    return ev.with_ensemble(scores.drop("target")).join(test.select(*KEY, "target"), KEY)
+def fit_models(train: DataFrame, rows: DataFrame, fits: dict | None = None) -> DataFrame:
+    """``rows`` scored by every model of ``fits``, fitted on ``train``: one row per bar and model.
+
+    Boosting is a long chain of small jobs, so the other models are fitted
+    beside it. Every fit reads both tables, so pass them stored.
+    """
+    fits = fits or MODEL_FITS
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        parts = list(pool.map(lambda m: _label(fits[m](train, rows), rows, m), fits))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def held_out_board(z: DataFrame, fits: dict | None = None) -> DataFrame:
+    """Fit all models on the balanced training rows of ``z`` and compare them, and their soft vote, on its test rows."""
+    work_root(z.sparkSession)
+    z = z.checkpoint()
+    test = z.where(F.col("split") == "test")
+    scores = ev.with_ensemble(fit_models(_balanced(z).checkpoint(), test, fits).drop("target"))
+    return evaluate(scores.join(test.select(*KEY, "target"), KEY))
 
 
 def evaluate(scores: DataFrame) -> DataFrame:
@@ -153,8 +172,7 @@ def evaluate(scores: DataFrame) -> DataFrame:
 def train_symbol_models(spark: SparkSession, root: str) -> DataFrame:
     """Per scored ticker: own stratified split, scaling, SMOTE, five models and the ensemble, metrics."""
     rows = prep.stratified_split(scored_feature_rows(spark, root))
-    z = prep.standardize(rows, prep.scaler_stats(rows))
-    return evaluate(fit_all(z))
+    return held_out_board(prep.standardize(rows, prep.scaler_stats(rows)))
 
 
 def train_pooled_models(spark: SparkSession, root: str) -> DataFrame:
@@ -163,41 +181,38 @@ def train_pooled_models(spark: SparkSession, root: str) -> DataFrame:
     The tree learners are fitted once over the pooled, per-ticker
     standardised training rows, so the number of MLlib fits does not grow
     with the universe. KNN and AdaBoost already train every ticker in one
-    job (a co-grouped pass and one aggregate per boosting round), so they
-    keep their per-ticker models.
+    job each, so they keep their per-ticker models.
     """
-    z, _ = _standardized(spark, root)
-    train = _balanced(z).persist()
-    test = z.where(F.col("split") == "test").persist()
-    fits = {
-        "random_forest": lambda a, b: learners.random_forest(a, b, by_ticker=False),
-        "decision_tree": lambda a, b: learners.decision_tree(a, b, by_ticker=False),
-        "boosted_trees": lambda a, b: learners.boosted_trees(a, b, by_ticker=False),
-        "knn": neighbors.knn_classify,
-        "adaboost": ada.adaboost,
+    pooled = {
+        "random_forest": partial(learners.random_forest, by_ticker=False),
+        "decision_tree": partial(learners.decision_tree, by_ticker=False),
+        "boosted_trees": partial(learners.boosted_trees, by_ticker=False),
     }
-    parts = [_label(fn(train, test), test, m) for m, fn in fits.items()]
-    scores = parts[0]
-    for p in parts[1:]:
-        scores = scores.unionByName(p)
-    return evaluate(ev.with_ensemble(scores.drop("target")).join(test.select(*KEY, "target"), KEY))
+    return held_out_board(_standardized(spark, root), MODEL_FITS | pooled)
 
 
 def score_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every complete bar scored by its ticker's best base model, scaled with its training scaler."""
+    """Every complete bar scored by its ticker's best base model, scaled with its stored training scaler."""
     rows = split_feature_rows(spark, root)
-    stats = prep.scaler_stats(rows)
-    complete = prep.standardize(scored_feature_rows(spark, root), stats)
+    scaler = _stored_scaler(rows)
+    complete = prep.standardize(scored_feature_rows(spark, root), scaler).checkpoint()
     best = landed_best_model(spark, root).where(~F.col("include_ensemble")).select("ticker", "model")
-    train = _balanced(prep.standardize(rows, stats)).persist()
+    train = _balanced(prep.standardize(rows, scaler)).checkpoint()
     parts = []
-    for m, fn in MODEL_FITS.items():
+    for m, fit in MODEL_FITS.items():
         chosen = best.where(F.col("model") == m).select("ticker")
-        tr = train.join(chosen, "ticker", "left_semi")
-        te = complete.join(chosen, "ticker", "left_semi")
-        parts.append(fn(tr, te).withColumn("model", F.lit(m)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*KEY, "model", "prediction", "probability")
+        own = complete.join(chosen, "ticker", "left_semi")
+        parts.append(fit(train.join(chosen, "ticker", "left_semi"), own).withColumn("model", F.lit(m)))
+    return reduce(DataFrame.unionByName, parts).select(*KEY, "model", "prediction", "probability")
+
 
+def train_and_score(bars: DataFrame, tickers: DataFrame, fits: dict | None = None) -> DataFrame:
+    """Train every model for each of ``tickers`` on its curated bars, and score all its complete bars.
+
+    Returns the columns of curated scores that a report needs; ``split`` tells
+    the bars that the models were trained on from those held out.
+    """
+    own = bars.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
+    rows = prep.stratified_split(feature_matrix(indicator_table(own.select(*BAR_FIELDS))))
+    z = prep.standardize(rows, _stored_scaler(rows)).checkpoint()
+    return fit_models(_balanced(z).checkpoint(), z, fits).drop("target")
