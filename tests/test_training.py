@@ -87,6 +87,20 @@ def test_knn_and_adaboost_learn_separable_classes(spark):
         assert all(abs(sum(r.probability) - 1.0) < 1e-9 for r in rows)
 
 
+def test_approximate_neighbours_agree_with_exact_ones(spark):
+    def rows(n, shift):
+        both = _feature_rows(spark, [n] * 3).unionByName(_feature_rows(spark, [n] * 3, ticker="U", shift=shift))
+        return both.withColumn("features", F.transform("features", lambda x: x * 0.2)).withColumn("synthetic", F.lit(False))
+
+    train, test = rows(60, 0.0).checkpoint(), rows(10, 0.1).checkpoint()
+    pairs = neighbors.candidate_pairs(train, test)
+    assert 0 < pairs.count() < 0.5 * 2 * 180 * 30
+    near = neighbors.approx_knn_classify(train, test).withColumnRenamed("prediction", "approximate")
+    both = near.join(neighbors.knn_classify(train, test), ["ticker", "bar_date"]).collect()
+    assert len(both) == 60
+    assert sum(r.approximate == r.prediction for r in both) >= 57
+
+
 def test_scaler_statistics_rows(spark):
     root = compare.data_dir("sf0.001")
     out = training.scaler_statistics(spark, root)
