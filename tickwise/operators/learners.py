@@ -24,8 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.operators.evaluation import argmax_class
+from tickwise.schema import CLASSES
 
 SEED = 42
+#: Names all classes to MLlib, which would otherwise count those up to the highest that a ticker has.
+LABELS = {"ml_attr": {"type": "nominal", "vals": [str(c) for c in CLASSES]}}
 #: Candidate thresholds of a feature, enough to part neighbouring values of a few hundred rows.
 MAX_BINS = 512
 MAX_DEPTH = 30  # trees are meant to grow to purity; 30 is the deepest MLlib allows
@@ -56,7 +59,8 @@ def decision_tree_estimator(seed: int = SEED):
 
 
 def _fit_score(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
-    model = estimator.fit(_vectors(train).withColumn("target", F.col("target").cast("double")))
+    labelled = _vectors(train).withColumn("target", F.col("target").cast("double")).withMetadata("target", LABELS)
+    model = estimator.fit(labelled)
     scored = model.transform(_vectors(test))
     return scored.select(
         "ticker",

@@ -206,13 +206,12 @@ def score_history(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).select(*KEY, "model", "prediction", "probability")
 
 
-def train_and_score(bars: DataFrame, tickers: DataFrame, fits: dict | None = None) -> DataFrame:
-    """Train every model for each of ``tickers`` on its curated bars, and score all its complete bars.
+def train_and_score(bars: DataFrame, fits: dict | None = None) -> DataFrame:
+    """Train every model for each ticker of the curated ``bars``, and score all its complete bars.
 
     Returns the columns of curated scores that a report needs; ``split`` tells
     the bars that the models were trained on from those held out.
     """
-    own = bars.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
-    rows = prep.stratified_split(feature_matrix(indicator_table(own.select(*BAR_FIELDS))))
+    rows = prep.stratified_split(feature_matrix(indicator_table(bars.select(*BAR_FIELDS))))
     z = prep.standardize(rows, _stored_scaler(rows)).checkpoint()
     return fit_models(_balanced(z).checkpoint(), z, fits).drop("target")
