@@ -114,3 +114,12 @@ def test_learner_jobs_score_every_test_row(spark, job):
     out = getattr(training, job)(spark, root)
     test = training.standardize_features(spark, root).where("split = 'test'")
     assert out.count() == test.count()
+
+
+def test_every_ticker_with_held_out_bars_is_trained(spark, monkeypatch):
+    root = compare.data_dir("sf0.001")
+    monkeypatch.setattr(training, "MODEL_FITS", {"knn": neighbors.knn_classify})
+    want = {r.ticker for r in training.stratified_split(spark, root).where("split = 'test'").select("ticker").collect()}
+    found = training.train_symbol_models(spark, root).collect()
+    assert {(r.ticker, r.model) for r in found} == {(t, m) for t in want for m in ("knn", "ensemble")}
+    assert len(want) > 10

@@ -169,10 +169,15 @@ def evaluate(scores: DataFrame) -> DataFrame:
     )
 
 
+def _own_split(spark: SparkSession, root: str) -> DataFrame:
+    """Standardised feature rows of every ticker, with a stratified split that needs no landed scores."""
+    rows = prep.stratified_split(build_feature_matrix(spark, root))
+    return prep.standardize(rows, prep.scaler_stats(rows))
+
+
 def train_symbol_models(spark: SparkSession, root: str) -> DataFrame:
-    """Per scored ticker: own stratified split, scaling, SMOTE, five models and the ensemble, metrics."""
-    rows = prep.stratified_split(scored_feature_rows(spark, root))
-    return held_out_board(prep.standardize(rows, prep.scaler_stats(rows)))
+    """Per ticker with complete bars: stratified split, scaling, SMOTE, five models and the ensemble, metrics."""
+    return held_out_board(_own_split(spark, root))
 
 
 def train_pooled_models(spark: SparkSession, root: str) -> DataFrame:
