@@ -123,3 +123,40 @@ def test_every_ticker_with_held_out_bars_is_trained(spark, monkeypatch):
     found = training.train_symbol_models(spark, root).collect()
     assert {(r.ticker, r.model) for r in found} == {(t, m) for t in want for m in ("knn", "ensemble")}
     assert len(want) > 10
+
+
+def _two_tickers(spark):
+    rows = _feature_rows(spark, [40, 30, 20]).unionByName(_feature_rows(spark, [20, 30, 40], ticker="U", shift=0.5))
+    noisy = F.transform("features", lambda x: x * F.lit(0.3) + F.sin(x * 50))
+    return rows.withColumn("features", noisy).withColumn("synthetic", F.lit(False)).checkpoint()
+
+
+def test_pooled_neighbours_come_from_all_tickers(spark):
+    rows = _two_tickers(spark)
+    train, test = rows.where("dayofmonth(bar_date) % 4 > 0"), rows.where("dayofmonth(bar_date) % 4 = 0")
+    known = train.collect()
+    x, y = np.array([r.features for r in known]), np.array([r.target for r in known])
+    found = {(r.ticker, r.bar_date): r for r in neighbors.pooled_knn_classify(train, test, chunk=25).collect()}
+    assert len(found) == test.count() > 25
+    for r in test.collect():
+        near = y[np.argsort(((x - np.array(r.features)) ** 2).sum(axis=1), kind="stable")[:5]]
+        shares = [float((near == c).mean()) for c in range(3)]
+        assert found[r.ticker, r.bar_date].probability == pytest.approx(shares)
+        assert found[r.ticker, r.bar_date].prediction == int(np.argmax(shares))
+
+
+def test_pooled_boosting_equals_boosting_in_one_place(spark):
+    rows = _two_tickers(spark)
+    held = rows.collect()
+    x, y = np.array([r.features for r in held]), np.array([r.target for r in held])
+    want = adaboost.predict_proba(adaboost.fit_stumps(x, y, 12), x)
+    found = {(r.ticker, r.bar_date): r.probability for r in adaboost.pooled_adaboost(rows.repartition(3), rows, 12).collect()}
+    assert np.allclose([found[r.ticker, r.bar_date] for r in held], want)
+
+
+def test_pooled_models_judge_every_ticker(spark, monkeypatch):
+    root = compare.data_dir("sf0.001")
+    monkeypatch.setattr(training, "POOLED_FITS", {m: training.POOLED_FITS[m] for m in ("knn", "adaboost")})
+    want = {r.ticker for r in training.stratified_split(spark, root).where("split = 'test'").select("ticker").collect()}
+    found = training.train_pooled_models(spark, root).collect()
+    assert {(r.ticker, r.model) for r in found} == {(t, m) for t in want for m in ("knn", "adaboost", "ensemble")}

@@ -2,7 +2,8 @@
 
 The train/test split of a bar is the one recorded with its landed scores,
 so models trained here are evaluated on the same held-out bars as the
-landed runs. ``train_symbol_models`` draws its own stratified split.
+landed runs. ``train_symbol_models``, ``train_pooled_models`` and
+``train_and_score`` take every ticker and draw their own stratified split.
 """
 
 from __future__ import annotations
@@ -180,20 +181,22 @@ def train_symbol_models(spark: SparkSession, root: str) -> DataFrame:
     return held_out_board(_own_split(spark, root))
 
 
+POOLED_FITS = {
+    "random_forest": partial(learners.random_forest, by_ticker=False),
+    "decision_tree": partial(learners.decision_tree, by_ticker=False),
+    "boosted_trees": partial(learners.boosted_trees, by_ticker=False),
+    "knn": neighbors.pooled_knn_classify,
+    "adaboost": ada.pooled_adaboost,
+}
+
+
 def train_pooled_models(spark: SparkSession, root: str) -> DataFrame:
     """The five classifiers over all tickers at once; held-out metrics per ticker.
 
-    The tree learners are fitted once over the pooled, per-ticker
-    standardised training rows, so the number of MLlib fits does not grow
-    with the universe. KNN and AdaBoost already train every ticker in one
-    job each, so they keep their per-ticker models.
+    Each is fitted once over the pooled, per-ticker standardised training
+    rows, so the number of fits does not grow with the universe.
     """
-    pooled = {
-        "random_forest": partial(learners.random_forest, by_ticker=False),
-        "decision_tree": partial(learners.decision_tree, by_ticker=False),
-        "boosted_trees": partial(learners.boosted_trees, by_ticker=False),
-    }
-    return held_out_board(_standardized(spark, root), MODEL_FITS | pooled)
+    return held_out_board(_own_split(spark, root), POOLED_FITS)
 
 
 def score_history(spark: SparkSession, root: str) -> DataFrame:
