@@ -41,5 +41,14 @@ def test_estimates_are_unbiased():
     assert abs((estimate - np.einsum("ij,ij->i", x, y)).mean()) < 0.01
 
 
+def test_pairs_at_the_threshold_are_found(spark):
+    rng = np.random.default_rng(3)
+    x = np.linalg.qr(rng.normal(size=(1500, 64, 2)))[0]  # two directions at right angles for each pair
+    y = 0.931 * x[:, :, 0] + (1 - 0.931**2) ** 0.5 * x[:, :, 1]
+    rows = [(i, v.tolist(), 0, None) for i, v in enumerate(np.concatenate((x[:, :, 0], y)))]
+    found = rotation_codes.near_duplicates(spark.createDataFrame(rows, SCHEMA), 0.93)
+    assert found.where("n_links > 0").count() >= 0.98 * len(rows)
+
+
 def test_empty_table(spark):
     assert rotation_codes.near_duplicates(spark.createDataFrame([], SCHEMA), 0.93).count() == 0

@@ -24,7 +24,7 @@ from tickwise.workspace import work_root
 
 SEED = 42
 #: Chance of finding a pair that is just at the threshold; closer pairs are found more often.
-RECALL = 0.95
+RECALL = 0.99
 #: Width of the confidence bound in standard errors of the estimate.
 ERRORS = 4.0
 CHUNK = 2_000
@@ -73,6 +73,10 @@ def near_duplicates(
     ``component_id`` is the smallest id reachable. Vectors that are null,
     empty, zero or not finite, and rows with a null label, link with nothing.
     Equal vectors take part once, and count as often as they occur.
+
+    Links are found with a chance of about ``RECALL`` at the threshold, rising
+    with the cosine. A missed one lacks in ``n_links``, and parts a component
+    that nothing else joins.
     """
     work_root(vectors.sparkSession)
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
