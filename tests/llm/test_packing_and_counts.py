@@ -56,3 +56,16 @@ def test_file_without_a_last_end(spark, tmp_path, documents):
     files = spark.createDataFrame([(str(tmp_path / "a.u16"), 10), (str(tmp_path / "none"), 0)], "path string, bytes long")
     assert sorted((r.doc_no, r.first_token, r.n_tokens) for r in token_scan.count_tokens(files, 9).collect()) == [(0, 0, 2), (1, 3, 0), (2, 4, 1)]
     assert token_scan.write_token_files(documents([]), PATH, 49407).count() == 0
+
+
+def test_scan_over_blocks_carries_no_lists(spark, tmp_path):
+    (tmp_path / "a.u16").write_bytes(np.array([5, 9, 6, 9], "<u2").tobytes())
+    counts = token_scan.count_tokens(spark.createDataFrame([(str(tmp_path / "a.u16"), 8)], "path string, bytes long"), 9)
+
+    def nodes(plan):
+        yield plan
+        for i in range(plan.children().size()):
+            yield from nodes(plan.children().apply(i))
+
+    scans = [n.schema().simpleString() for n in nodes(counts._jdf.queryExecution().optimizedPlan()) if n.nodeName() == "Window"]
+    assert scans and not any("array" in s for s in scans)

@@ -74,14 +74,18 @@ def count_tokens(files: DataFrame, end: int, dtype: str = "<u2", block_bytes: in
                 row = [pa.array([path]), pa.array([at]), lists(pa.array(ends), np.array([len(ends)]))]
                 yield pa.RecordBatch.from_arrays(row, names=["path", "at", "ends"])
 
-    found = blocks.repartition("path", "at").mapInArrow(run, "path string, at long, ends array<long>")
+    work_root(files.sparkSession)
+    found = blocks.repartition("path", "at").mapInArrow(run, "path string, at long, ends array<long>").checkpoint()
+    # the scan takes a file's blocks through one task, so it gets two numbers of each, not the ends
+    sizes = found.select("path", "at", F.size("ends").alias("n"), F.array_max("ends").alias("end"))
     before = Window.partitionBy("path").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    found = found.select(
+    scanned = sizes.select(
         "path",
-        "ends",
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("docs_before"),
-        F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(-1)).alias("end_before"),
+        "at",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("docs_before"),
+        F.coalesce(F.max("end").over(before), F.lit(-1)).alias("end_before"),
     )
+    found = found.join(scanned, ["path", "at"])
     document = F.explode(F.arrays_zip(F.col("ends").alias("end"), F.expr("concat(array(end_before), ends)").alias("last"), F.expr("sequence(0, size(ends))").alias("k")))
     found = found.select("path", "docs_before", document.alias("d")).filter("d.end is not null")
     return found.select(
