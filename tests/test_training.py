@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
-from tickwise.operators import adaboost, neighbors, prep
-from tickwise.plans import training
+from tickwise.operators import adaboost, neighbors, prep, tree_models
+from tickwise.plans import scores, training
+from tickwise.plans.bars import curated_bars
+from tickwise.plans.indicators import build_feature_matrix
 
 
 def _feature_rows(spark, n_per_class, ticker="T", shift=0.0):
@@ -79,7 +81,7 @@ def test_nearest_matches_brute_force():
 def test_knn_and_adaboost_learn_separable_classes(spark):
     train = _feature_rows(spark, [60, 60, 60]).withColumn("synthetic", F.lit(False))
     test = _feature_rows(spark, [10, 10, 10], shift=0.0).select("ticker", "bar_date", "features", "target")
-    for fit in (neighbors.knn_classify, adaboost.adaboost):
+    for fit in (neighbors.knn_classify, lambda a, b: tree_models.score(adaboost.adaboost(a), b)):
         out = fit(train, test.drop("target")).join(test.select("ticker", "bar_date", "target"), ["ticker", "bar_date"])
         rows = out.collect()
         assert len(rows) == 30
@@ -102,29 +104,49 @@ def test_approximate_neighbours_agree_with_exact_ones(spark):
 
 
 def test_scaler_statistics_rows(spark):
-    root = compare.data_dir("sf0.001")
+    root = compare.data_dir("sf0.01")
     out = training.scaler_statistics(spark, root)
     per = out.groupBy("ticker").agg(F.count("*").alias("n"), F.min("scale").alias("s")).collect()
-    assert all(r.n == 24 and r.s > 0 for r in per)
+    assert per and all(r.n == 24 and r.s > 0 for r in per)
 
 
-@pytest.mark.parametrize("job", ["knn_classify", "adaboost"])
+@pytest.mark.parametrize("job", ["knn_classify", "adaboost", "decision_tree"])
 def test_learner_jobs_score_every_test_row(spark, job):
-    root = compare.data_dir("sf0.001")
+    root = compare.data_dir("sf0.01")
     out = getattr(training, job)(spark, root)
     test = training.standardize_features(spark, root).where("split = 'test'")
-    assert out.count() == test.count()
+    assert out.count() == test.count() > 0
 
 
-def test_every_ticker_with_held_out_bars_is_trained(spark, monkeypatch):
-    root = compare.data_dir("sf0.001")
-    monkeypatch.setattr(training, "MODEL_FITS", {"knn": neighbors.knn_classify})
-    want = {r.ticker for r in training.stratified_split(spark, root).where("split = 'test'").select("ticker").collect()}
-    found = training.train_symbol_models(spark, root).collect()
-    assert {(r.ticker, r.model) for r in found} == {(t, m) for t in want for m in ("knn", "ensemble")}
+def test_every_ticker_with_held_out_bars_is_trained(spark):
+    z = training._own_split(spark, compare.data_dir("sf0.001")).checkpoint()
+    want = {r.ticker for r in z.where("split = 'test'").select("ticker").collect()}
+    found = training.held_out_board(z, ["decision_tree", "knn"]).collect()
+    assert {(r.ticker, r.model) for r in found} == {(t, m) for t in want for m in ("decision_tree", "knn", "ensemble")}
     assert len(want) > 10
 
 
+def test_history_holds_every_complete_bar_of_tickers_with_a_best_model(spark):
+    root = compare.data_dir("sf0.01")
+    best = {r.ticker: r.model for r in scores.best_model(spark, root).where("not include_ensemble").collect()}
+    want = {(r.ticker, r.bar_date, best[r.ticker]) for r in build_feature_matrix(spark, root).select("ticker", "bar_date").collect() if r.ticker in best}
+    found = [(r.ticker, r.bar_date, r.model) for r in training.score_history(spark, root).collect()]
+    assert len(found) == len(set(found)) > 0
+    assert set(found) == want
+
+
+def test_later_bars_are_scored_without_a_fit(spark, tmp_path, monkeypatch):
+    bars = curated_bars(spark, compare.data_dir("sf0.01")).where("ticker = 'ZKO=F'").checkpoint()
+    old = bars.where("bar_date < '2012-01-01'")
+    training.train_and_store(old, str(tmp_path), ["decision_tree", "knn"])
+    monkeypatch.setattr(training, "store_models", None)
+    first = {(r.bar_date, r.model): r for r in training.score_bars(old, str(tmp_path), ["decision_tree", "knn"]).collect()}
+    later = {(r.bar_date, r.model): r for r in training.score_bars(bars, str(tmp_path), ["decision_tree", "knn"]).collect()}
+    assert len(later) > len(first) > 0
+    assert {k: later[k].probability for k in first} == {k: r.probability for k, r in first.items()}
+    assert all(r.split == "test" for k, r in later.items() if k not in first)
+
+
 def _two_tickers(spark):
     rows = _feature_rows(spark, [40, 30, 20]).unionByName(_feature_rows(spark, [20, 30, 40], ticker="U", shift=0.5))
     noisy = F.transform("features", lambda x: x * F.lit(0.3) + F.sin(x * 50))
@@ -150,13 +172,13 @@ def test_pooled_boosting_equals_boosting_in_one_place(spark):
     held = rows.collect()
     x, y = np.array([r.features for r in held]), np.array([r.target for r in held])
     want = adaboost.predict_proba(adaboost.fit_stumps(x, y, 12), x)
-    found = {(r.ticker, r.bar_date): r.probability for r in adaboost.pooled_adaboost(rows.repartition(3), rows, 12).collect()}
+    scored = tree_models.score_pooled(adaboost.pooled_adaboost(rows.repartition(3), 12), rows)
+    found = {(r.ticker, r.bar_date): r.probability for r in scored.collect()}
     assert np.allclose([found[r.ticker, r.bar_date] for r in held], want)
 
 
-def test_pooled_models_judge_every_ticker(spark, monkeypatch):
-    root = compare.data_dir("sf0.001")
-    monkeypatch.setattr(training, "POOLED_FITS", {m: training.POOLED_FITS[m] for m in ("knn", "adaboost")})
-    want = {r.ticker for r in training.stratified_split(spark, root).where("split = 'test'").select("ticker").collect()}
-    found = training.train_pooled_models(spark, root).collect()
-    assert {(r.ticker, r.model) for r in found} == {(t, m) for t in want for m in ("knn", "adaboost", "ensemble")}
+def test_pooled_models_judge_every_ticker(spark):
+    z = training._own_split(spark, compare.data_dir("sf0.001")).checkpoint()
+    want = {r.ticker for r in z.where("split = 'test'").select("ticker").collect()}
+    found = training.held_out_board(z, ["decision_tree", "knn"], pooled=True).collect()
+    assert {(r.ticker, r.model) for r in found} == {(t, m) for t in want for m in ("decision_tree", "knn", "ensemble")}

@@ -3,7 +3,7 @@
 The train/test split of a bar is the one recorded with its landed scores,
 so models trained here are evaluated on the same held-out bars as the
 landed runs. ``train_symbol_models``, ``train_pooled_models`` and
-``train_and_score`` take every ticker and draw their own stratified split.
+``train_and_store`` take every ticker and draw their own stratified split.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import adaboost as ada
+from tickwise.operators import boosting, forests, neighbors, prep, tree_models
 from tickwise.operators import evaluation as ev
-from tickwise.operators import learners, neighbors, prep
 from tickwise.operators.indicators import BAR_FIELDS, indicator_table
+from tickwise.operators.tree_models import TREES
 from tickwise.plans.bars import curated_bars
 from tickwise.plans.indicators import build_feature_matrix, feature_matrix
 from tickwise.plans.scores import best_model as landed_best_model
+from tickwise.schema import BASE_MODELS
 from tickwise.sources import tables
 from tickwise.workspace import new_run_dir, work_root
 
@@ -83,34 +85,82 @@ def smote_balance(spark: SparkSession, root: str) -> DataFrame:
     return _balanced(z).select("ticker", "bar_date", "target", "synthetic", "features")
 
 
-MODEL_FITS = {
-    "random_forest": learners.random_forest,
-    "decision_tree": learners.decision_tree,
-    "boosted_trees": learners.boosted_trees,
-    "knn": neighbors.knn_classify,
+#: What fits each model that is a set of trees, per ticker and for all tickers at once. KNN keeps its training rows instead.
+TREE_FITS = {
+    "random_forest": forests.random_forest,
+    "decision_tree": forests.decision_tree,
+    "boosted_trees": boosting.boosted_trees,
     "adaboost": ada.adaboost,
 }
+POOLED_TREE_FITS = {
+    "random_forest": partial(forests.random_forest, by_ticker=False),
+    "decision_tree": partial(forests.decision_tree, by_ticker=False),
+    "boosted_trees": partial(boosting.boosted_trees, by_ticker=False),
+    "adaboost": ada.pooled_adaboost,
+}
+
+
+def store_models(train: DataFrame, path: str, models: list[str] = BASE_MODELS, pooled: bool = False) -> None:
+    """Fit ``models`` on the balanced rows of ``train`` and write them as tables under ``path``.
+
+    ``trees`` holds one row per tree and ``neighbours`` the rows among which KNN searches. The
+    fits are chains of small jobs and run side by side; each reads ``train``, so pass it stored.
+    """
+    fits = POOLED_TREE_FITS if pooled else TREE_FITS
+    train.select("ticker", "bar_date", "target", "synthetic", "features").write.parquet(f"{path}/neighbours")
+
+    def store(model: str) -> None:
+        fits[model](train).drop("model").write.parquet(f"{path}/trees/model={model}")
+
+    trees = [m for m in models if m in fits]
+    with ThreadPoolExecutor(max_workers=max(1, len(trees))) as pool:
+        list(pool.map(store, trees))
+
+
+def score_stored(
+    rows: DataFrame, path: str, models: list[str] = BASE_MODELS, chosen: DataFrame | None = None, pooled: bool = False
+) -> DataFrame:
+    """Standardised ``rows`` scored by the models stored under ``path``: ``(ticker, bar_date, model, prediction, probability)``.
+
+    Nothing is fitted. ``chosen`` (ticker, model) names the models that count for a ticker; without it, all do.
+    """
+    spark, parts = rows.sparkSession, []
+    trees = [m for m in models if m != "knn"]
+    if trees:
+        stored = spark.read.schema(TREES).parquet(f"{path}/trees").where(F.col("model").isin(trees))
+        if chosen is not None:
+            stored = stored.join(chosen, ["ticker", "model"], "left_semi")
+        parts.append(tree_models.score_pooled(stored, rows) if pooled else tree_models.score(stored, rows))
+    if "knn" in models:
+        near = spark.read.parquet(f"{path}/neighbours")
+        own = rows
+        if chosen is not None:
+            own = rows.join(chosen.where("model = 'knn'"), "ticker", "left_semi")
+        search = neighbors.pooled_knn_classify if pooled else neighbors.knn_classify
+        parts.append(search(near, own).withColumn("model", F.lit("knn")))
+    return reduce(DataFrame.unionByName, parts).select(*KEY, "model", "prediction", "probability")
+
 
 SCORED_COLUMNS = ["ticker", "bar_date", "model", "split", "target", "prediction", "probability"]
 
 
-def _label(scored: DataFrame, rows: DataFrame, model: str) -> DataFrame:
-    return scored.join(rows.select(*KEY, "split", "target"), KEY).withColumn("model", F.lit(model)).select(
-        *SCORED_COLUMNS
-    )
+def _label(scored: DataFrame, rows: DataFrame) -> DataFrame:
+    return scored.join(rows.select(*KEY, "split", "target"), KEY).select(*SCORED_COLUMNS)
 
 
-def held_out_scores(z: DataFrame, model: str) -> DataFrame:
-    """Fit ``model`` per ticker on the balanced training rows of ``z`` and score its test rows."""
-    train = _balanced(z)
+def held_out_scores(z: DataFrame, models: list[str] = BASE_MODELS, pooled: bool = False) -> DataFrame:
+    """Fit ``models`` on the balanced training rows of ``z`` and score its test rows."""
+    work_root(z.sparkSession)
+    z = z.checkpoint()
+    path = new_run_dir(z.sparkSession, "models")
+    store_models(_balanced(z).checkpoint(), path, models, pooled)
     test = z.where(F.col("split") == "test")
-    return _label(MODEL_FITS[model](train, test), test, model)
+    return _label(score_stored(test, path, models, pooled=pooled), test)
 
 
 def _job(model: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
-        z = _standardized(spark, root)
-        return held_out_scores(z, model)
+        return held_out_scores(_standardized(spark, root), [model])
 
     run.__name__ = model
     run.__doc__ = f"Per ticker, fit {model.replace('_', ' ')} on balanced training rows and score held-out rows."
@@ -128,28 +178,7 @@ def approx_knn_classify(spark: SparkSession, root: str) -> DataFrame:
     """KNN of held-out rows with LSH candidates, exact search for rows LSH leaves short."""
     z = _standardized(spark, root)
     test = z.where(F.col("split") == "test")
-    return _label(neighbors.approx_knn_classify(_balanced(z), test), test, "knn")
-
-
-def fit_models(train: DataFrame, rows: DataFrame, fits: dict | None = None) -> DataFrame:
-    """``rows`` scored by every model of ``fits``, fitted on ``train``: one row per bar and model.
-
-    Boosting is a long chain of small jobs, so the other models are fitted
-    beside it. Every fit reads both tables, so pass them stored.
-    """
-    fits = fits or MODEL_FITS
-    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
-        parts = list(pool.map(lambda m: _label(fits[m](train, rows), rows, m), fits))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def held_out_board(z: DataFrame, fits: dict | None = None) -> DataFrame:
-    """Fit all models on the balanced training rows of ``z`` and compare them, and their soft vote, on its test rows."""
-    work_root(z.sparkSession)
-    z = z.checkpoint()
-    test = z.where(F.col("split") == "test")
-    scores = ev.with_ensemble(fit_models(_balanced(z).checkpoint(), test, fits).drop("target"))
-    return evaluate(scores.join(test.select(*KEY, "target"), KEY))
+    return _label(neighbors.approx_knn_classify(_balanced(z), test).withColumn("model", F.lit("knn")), test)
 
 
 def evaluate(scores: DataFrame) -> DataFrame:
@@ -176,50 +205,58 @@ def _own_split(spark: SparkSession, root: str) -> DataFrame:
     return prep.standardize(rows, prep.scaler_stats(rows))
 
 
+def held_out_board(z: DataFrame, models: list[str] = BASE_MODELS, pooled: bool = False) -> DataFrame:
+    """Fit all models on the balanced training rows of ``z`` and compare them, and their soft vote, on its test rows."""
+    scores = held_out_scores(z, models, pooled)
+    return evaluate(ev.with_ensemble(scores).join(scores.select(*KEY, "target").distinct(), KEY))
+
+
 def train_symbol_models(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker with complete bars: stratified split, scaling, SMOTE, five models and the ensemble, metrics."""
     return held_out_board(_own_split(spark, root))
 
 
-POOLED_FITS = {
-    "random_forest": partial(learners.random_forest, by_ticker=False),
-    "decision_tree": partial(learners.decision_tree, by_ticker=False),
-    "boosted_trees": partial(learners.boosted_trees, by_ticker=False),
-    "knn": neighbors.pooled_knn_classify,
-    "adaboost": ada.pooled_adaboost,
-}
-
-
 def train_pooled_models(spark: SparkSession, root: str) -> DataFrame:
     """The five classifiers over all tickers at once; held-out metrics per ticker.
 
     Each is fitted once over the pooled, per-ticker standardised training
     rows, so the number of fits does not grow with the universe.
     """
-    return held_out_board(_own_split(spark, root), POOLED_FITS)
+    return held_out_board(_own_split(spark, root), pooled=True)
 
 
 def score_history(spark: SparkSession, root: str) -> DataFrame:
     """Every complete bar scored by its ticker's best base model, scaled with its stored training scaler."""
     rows = split_feature_rows(spark, root)
     scaler = _stored_scaler(rows)
+    best = landed_best_model(spark, root).where(~F.col("include_ensemble")).select("ticker", "model").checkpoint()
+    train, path = _balanced(prep.standardize(rows, scaler)).checkpoint(), new_run_dir(spark, "models")
+    for model in BASE_MODELS:
+        store_models(train.join(best.where(F.col("model") == model), "ticker", "left_semi"), f"{path}/{model}", [model])
     complete = prep.standardize(scored_feature_rows(spark, root), scaler).checkpoint()
-    best = landed_best_model(spark, root).where(~F.col("include_ensemble")).select("ticker", "model")
-    train = _balanced(prep.standardize(rows, scaler)).checkpoint()
-    parts = []
-    for m, fit in MODEL_FITS.items():
-        chosen = best.where(F.col("model") == m).select("ticker")
-        own = complete.join(chosen, "ticker", "left_semi")
-        parts.append(fit(train.join(chosen, "ticker", "left_semi"), own).withColumn("model", F.lit(m)))
-    return reduce(DataFrame.unionByName, parts).select(*KEY, "model", "prediction", "probability")
+    parts = [score_stored(complete, f"{path}/{model}", [model], best) for model in BASE_MODELS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def train_and_store(bars: DataFrame, path: str, models: list[str] = BASE_MODELS) -> None:
+    """Train every model for each ticker of the curated ``bars``: its scaler, its split and the models go to ``path``."""
+    work_root(bars.sparkSession)
+    rows = prep.stratified_split(feature_matrix(indicator_table(bars.select(*BAR_FIELDS)))).checkpoint()
+    rows.select(*KEY, "split").write.parquet(f"{path}/split")
+    prep.scaler_stats(rows).write.parquet(f"{path}/scaler")
+    scaler = bars.sparkSession.read.parquet(f"{path}/scaler")
+    store_models(_balanced(prep.standardize(rows, scaler)).checkpoint(), path, models)
 
 
-def train_and_score(bars: DataFrame, fits: dict | None = None) -> DataFrame:
-    """Train every model for each ticker of the curated ``bars``, and score all its complete bars.
+def score_bars(bars: DataFrame, path: str, models: list[str] = BASE_MODELS) -> DataFrame:
+    """All complete bars of ``bars`` scored by the models that ``train_and_store`` left in ``path``; nothing is fitted.
 
-    Returns the columns of curated scores that a report needs; ``split`` tells
-    the bars that the models were trained on from those held out.
+    Returns the columns of curated scores. ``split`` tells the bars that the models were trained on from
+    those held out; bars that came later are held out too.
     """
-    rows = prep.stratified_split(feature_matrix(indicator_table(bars.select(*BAR_FIELDS))))
-    z = prep.standardize(rows, _stored_scaler(rows)).checkpoint()
-    return fit_models(_balanced(z).checkpoint(), z, fits).drop("target")
+    spark = bars.sparkSession
+    rows = feature_matrix(indicator_table(bars.select(*BAR_FIELDS)))
+    z = prep.standardize(rows, spark.read.parquet(f"{path}/scaler")).checkpoint()
+    split = F.coalesce("split", F.lit("test")).alias("split")
+    scored = score_stored(z, path, models).join(spark.read.parquet(f"{path}/split"), KEY, "left")
+    return scored.select(*KEY, "model", split, "prediction", "probability")
