@@ -47,8 +47,9 @@ def test_columns_of_odd_tables(spark, documents):
     rows = found.collect()
     assert len(rows) == len(ODD) + 2
     assert {r.likeness for r in rows} == {"own"}
-    both = ph.fingerprint(docs, "text", "a").selectExpr("a", "a AS b")
-    assert {r.near for r in ph.compare(both, "a", "b", "near").collect()} == {1.0}
-    starts = spark.createDataFrame([("abcdef", "abcxef"), ("", None), ("same", "same"), (None, "x")], "x string, y string")
-    assert [r.n for r in ph.common_start(starts, "x", "y", "n").collect()] == [3, 0, 4, 0]
+    pairs = spark.createDataFrame([("abcdef", "abcxef"), ("", None), ("same", "same"), (None, "x")], "a string, b string")
+    pairs = ph.compare(ph.fingerprint(pairs, "a"), "a", "b", "fingerprint", others=("fingerprint",)).collect()
+    assert [r.same_start for r in pairs] == [3, 0, 4, 0]
+    assert [r.near_edited for r in pairs] == [0.0, 1.0, 1.0, 0.0]
+    assert {r.near_fingerprint for r in pairs} == {1.0}
     assert ph.fingerprint(docs.limit(0)).count() == 0

@@ -38,7 +38,7 @@ def reduced(x: np.ndarray) -> np.ndarray:
 def _powers(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base``, kept for the life of the worker."""
     held = worker_state("prime powers", dict)
-    if len(held.get(base, ())) < n:
+    if base not in held or len(held[base]) < n:
         found = np.ones(1, np.uint64)
         while len(found) < n:
             found = np.concatenate((found, reduced(found * np.uint64(pow(base, len(found), int(PRIME))))))
@@ -138,19 +138,24 @@ def fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint")
     return with_columns(docs, lambda batch: [_hex(sketches(batch.column(text).to_pylist()))], f"{name} string")
 
 
-def compare(pairs: DataFrame, a: str, b: str, name: str) -> DataFrame:
-    """``pairs`` with the likeness, from 0 to 1, of the fingerprints in columns ``a`` and ``b`` in column ``name``."""
-    return with_columns(pairs, lambda batch: [pa.array(likeness(_sketch(batch.column(a)), _sketch(batch.column(b))))], f"{name} double")
+def compare(
+    rows: DataFrame, text: str, edited: str, fingerprint: str, others: tuple[str, ...] = (), drop: tuple[str, ...] = ()
+) -> DataFrame:
+    """Compare each ``text`` with a changed version of it, ``edited``, in one pass.
 
-
-def common_start(pairs: DataFrame, a: str, b: str, name: str) -> DataFrame:
-    """``pairs`` with the number of characters with which the texts ``a`` and ``b`` both begin in column ``name``."""
+    Adds ``edited_fingerprint``; ``near_edited``, the likeness (0 to 1) of the column ``fingerprint`` to it;
+    ``same_start``, the number of characters with which both texts begin; and ``near_<name>`` for each fingerprint
+    column in ``others``. Null texts count as empty; ``drop`` names columns that the result leaves out.
+    """
 
     def passed(batch: pa.RecordBatch) -> list[pa.Array]:
-        found = []
-        for x, y in zip(batch.column(a).to_pylist(), batch.column(b).to_pylist()):
-            x, y = PrefixHashes(code_points(x)), PrefixHashes(code_points(y))
-            found.append(int(longest_common_extension(x, 0, y, 0)[0]))
-        return [pa.array(found, pa.int64())]
-
-    return with_columns(pairs, passed, f"{name} long")
+        own, texts = _sketch(batch.column(fingerprint)), batch.column(edited).to_pylist()
+        changed, starts = sketches(texts), []
+        for a, b in zip(batch.column(text).to_pylist(), texts):
+            a, b = PrefixHashes(code_points(a)), PrefixHashes(code_points(b))
+            starts.append(int(longest_common_extension(a, 0, b, 0)[0]))
+        near = [pa.array(likeness(own, _sketch(batch.column(name)))) for name in others]
+        return [_hex(changed), pa.array(likeness(own, changed)), pa.array(starts, pa.int64()), *near]
+
+    fields = ["edited_fingerprint string", "near_edited double", "same_start long", *(f"near_{name} double" for name in others)]
+    return with_columns(rows, passed, ", ".join(fields), drop)
