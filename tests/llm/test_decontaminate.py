@@ -48,3 +48,10 @@ def test_empty_tables(spark, documents):
     items = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.find_shared_passages(documents([(1, "a b")]), items).first().n_hit == 0
     assert decontaminate.find_shared_passages(documents([]), items).count() == 0
+
+
+def test_items_without_an_id_are_matched(spark, documents):
+    text = sentence("en", 15, 8)
+    items = spark.createDataFrame([(None, text), (None, sentence("de", 15, 8))], "item_id long, text string")
+    found = decontaminate.find_shared_passages(documents([(1, text)]), items).first()
+    assert found.n_hit == 15 and found.item_ids == [None]

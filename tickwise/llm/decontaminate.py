@@ -65,6 +65,13 @@ class ItemIndex:
         found, begin = np.unique(pairs.run, return_index=True)
         return found, np.append(begin, len(pairs)), pairs.of
 
+    @classmethod
+    def of(cls, parts: dict) -> ItemIndex:
+        """An index from its parts, which travel to workers that don't have this package."""
+        index = cls.__new__(cls)
+        vars(index).update(parts)
+        return index
+
     def candidates(self, words: Words, n: int) -> np.ndarray:
         """Word indexes at which a run of ``n`` words may equal an item's run."""
         if n < WINDOW:
@@ -129,18 +136,19 @@ def find_shared_passages(
     ``n_hit`` (words in them) and ``item_ids`` (the items matched, as
     strings); columns of those names are replaced. An item of fewer than
     WINDOW words must occur whole. Null and empty texts have no words and
-    match nothing; repeated documents and items each count for themselves;
+    match nothing; repeated documents and items each count for themselves; an
+    item without an id is matched like any other and listed as null;
     with no items nothing is hit.
     """
     spark = docs.sparkSession
-    items = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).filter("id is not null")
+    items = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1
-    items = items.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
+    items = items.withColumn("block", F.pmod(F.xxhash64("text", "id"), F.lit(blocks)))
     for k in range(blocks):
         table = items.filter(F.col("block") == k).toArrow().combine_chunks()
         texts = table.column("text").combine_chunks() if table.num_rows else pa.array([], pa.string())
-        held = spark.sparkContext.broadcast(ItemIndex(table.column("id").to_pylist(), texts))
+        held = spark.sparkContext.broadcast(vars(ItemIndex(table.column("id").to_pylist(), texts)))
         if k and k % BLOCKS_PER_PASS == 0:
             work_root(spark)
             docs = docs.checkpoint()
@@ -155,7 +163,7 @@ def _pass(docs: DataFrame, held, column: str, before: bool) -> DataFrame:
 
         def passed(batch):
             names = {v: k for k, v in renamed.items()}
-            return _compare(batch.rename_columns([names.get(n, n) for n in batch.schema.names]), held.value, column, True)
+            return _compare(batch.rename_columns([names.get(n, n) for n in batch.schema.names]), ItemIndex.of(held.value), column, True)
 
         return with_columns(docs, passed, FIELDS, drop=("_spans", "_items"))
-    return with_columns(docs, lambda batch: _compare(batch, held.value, column, False), FIELDS)
+    return with_columns(docs, lambda batch: _compare(batch, ItemIndex.of(held.value), column, False), FIELDS)

@@ -112,8 +112,8 @@ def best_path(scores: np.ndarray, counts: np.ndarray, switch: float = SWITCH) ->
     size = counts[order]
     active = np.searchsorted(-size, -np.arange(size[0] if len(size) else 0), side="left")
     value = np.zeros((len(size), scores.shape[1]), np.float32)
-    came = np.empty(scores.shape, np.int8)  # the language before, if this word has that of the column
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    came = np.empty(scores.shape, np.int16)  # the language before, if this word has that of the column
+    own = np.arange(scores.shape[1], dtype=np.int16)
     for t, n in enumerate(active):
         v = value[:n]
         top = v.argmax(1)
@@ -122,7 +122,7 @@ def best_path(scores: np.ndarray, counts: np.ndarray, switch: float = SWITCH) ->
         came[at] = np.where(v >= change, own, top[:, None])
         np.maximum(v, change, out=v)
         v += scores[at]
-    path = np.zeros(len(scores), np.int8)
+    path = np.zeros(len(scores), np.int16)
     state = value.argmax(1)
     for t in range(len(active) - 1, -1, -1):
         n = active[t]
@@ -138,7 +138,7 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], t
     ``lang_pred`` holds the most letters of the text, ``score`` is its share
     of them, ``spans`` are the runs of words in one language. A text that is
     null or has no letter is ``und`` with score 0. Words in a script that no
-    known language uses tell nothing. Without any language to learn from, all
+    known language uses count as letters that speak for none. Without any language to learn from, all
     texts are ``und``.
     """
     langs, log, uses = model
@@ -152,17 +152,18 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], t
         log, uses = held.value
         words = Words(batch.column(text), LETTERS)
         code, begin = trigrams(words)
-        scores = np.zeros((len(words.first), len(langs)), np.float32)
+        scores, known = np.zeros((len(words.first), len(langs)), np.float32), np.zeros(len(words.first), bool)
         if len(begin):
             script = word_scripts(words)
             for k in range(len(langs)):
                 scores[:, k] = np.add.reduceat(log[k][code], begin)
                 scores[:, k][~uses[k][script] & uses[:, script].any(0)] = -1e4
-            scores[~uses[:, script].any(0)] = 0
+            known = uses[:, script].any(0)
+            scores[~known] = 0
         path = best_path(scores, words.counts)
         size = words.last - words.first
-        letters = np.bincount(words.text * len(langs) + path, size, words.n_texts * len(langs)).reshape(-1, len(langs))
-        best, total = letters.argmax(1), letters.sum(1)
+        letters = np.bincount(words.text * len(langs) + path, size * known, words.n_texts * len(langs)).reshape(-1, len(langs))
+        best, total = letters.argmax(1), np.bincount(words.text, size, words.n_texts)
         share = letters.max(1, initial=0) / np.maximum(total, 1)
         ascii_letters = np.add.reduceat((words.data >= 97) & (words.data <= 122), words.at[:-1], dtype=np.int64)
         for i in np.flatnonzero(ascii_letters == 0):

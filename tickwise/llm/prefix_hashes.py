@@ -25,7 +25,7 @@ BASES = (1_234_567_891, 987_654_321)
 SPAN = 16
 SLOTS = 128
 #: Characters hashed at a time; longer texts are cut into overlapping blocks.
-BLOCK = 1 << 19
+BLOCK = 1 << 16
 LOW, SHIFT = np.uint64((1 << 32) - 1), np.uint64(31)
 
 
@@ -75,6 +75,17 @@ def longest_common_extension(a: PrefixHashes, i: np.ndarray, b: PrefixHashes, j:
     return low
 
 
+def common_start(a: str, b: str) -> int:
+    """The number of characters with which both texts begin, found block by block."""
+    found = 0
+    while True:
+        x, y = (PrefixHashes(code_points(t[found : found + BLOCK])) for t in (a, b))
+        same = int(longest_common_extension(x, 0, y, 0)[0])
+        found += same
+        if same < BLOCK:
+            return found
+
+
 def code_points(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-32-le"), "<u4")
 
@@ -150,10 +161,8 @@ def compare(
 
     def passed(batch: pa.RecordBatch) -> list[pa.Array]:
         own, texts = _sketch(batch.column(fingerprint)), batch.column(edited).to_pylist()
-        changed, starts = sketches(texts), []
-        for a, b in zip(batch.column(text).to_pylist(), texts):
-            a, b = PrefixHashes(code_points(a)), PrefixHashes(code_points(b))
-            starts.append(int(longest_common_extension(a, 0, b, 0)[0]))
+        changed = sketches(texts)
+        starts = [common_start(a or "", b or "") for a, b in zip(batch.column(text).to_pylist(), texts)]
         near = [pa.array(likeness(own, _sketch(batch.column(name)))) for name in others]
         return [_hex(changed), pa.array(likeness(own, changed)), pa.array(starts, pa.int64()), *near]
 

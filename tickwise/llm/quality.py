@@ -110,7 +110,7 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     A column of that name is replaced. Null and empty texts have no n-grams
     and get the model's bias.
     """
-    held = docs.sparkSession.sparkContext.broadcast(model)
+    held = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def passed(batch: pa.RecordBatch) -> list[pa.Array]:
         weight, ratio, bias = held.value

@@ -189,8 +189,11 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
     if seen.select("label").distinct().count() < 2:
         seen = rows
     trees = GBTClassifier(featuresCol="_vector", maxIter=20, maxDepth=3, stepSize=0.3, seed=42, maxMemoryInMB=64).fit(seen)
-    judged = _raw(trees, rows.filter(unseen))
-    calibration = IsotonicRegression(featuresCol="_raw", labelCol="label").fit(judged) if judged.count() >= 200 else None
+    # equal scores are one weighted row: the regression deals rows to tasks by score, and many are equal
+    judged = _raw(trees, rows.filter(unseen)).groupBy("_raw").agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"))
+    mean = judged.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0]
+    isotonic = IsotonicRegression(featuresCol="_raw", labelCol="label", weightCol="weight")
+    calibration = isotonic.fit(judged) if mean is not None and 0 < mean < 1 else None
     return Model(lexicon, trees, calibration, share)
 
 
@@ -198,15 +201,15 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """``docs`` with ``score``, the probability that the text is toxic.
 
     A column of that name is replaced. Null and empty texts are scored as
-    texts without words. With few labels the trees' own probability is the
-    score.
+    texts without words. If the labels put aside for calibration hold one class
+    only, the trees' own probability is the score.
     """
     if model.trees is None:
         return docs.withColumn("score", F.lit(float(model.base_rate)))
-    held = docs.sparkSession.sparkContext.broadcast(model.lexicon)
+    held = docs.sparkSession.sparkContext.broadcast(tuple(model.lexicon))
 
     def passed(batch: pa.RecordBatch) -> list[pa.Array]:
-        x = features(batch.column(text), held.value)
+        x = features(batch.column(text), Lexicon(*held.value))
         return [lists(pa.array(x.ravel()), np.full(len(x), N_FEATURES))]
 
     rows = with_columns(docs.drop("score"), passed, "_features array<double>")
