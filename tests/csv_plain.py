@@ -80,6 +80,13 @@ def parse_whole(s):
 def clean(files: dict[str, str | None], lines: list[tuple[str, int, str]]):
     """Return (clean rows, reject rows) as lists of tuples."""
     headers = {f: names_of(t) for f, n, t in lines if n == 1}
+    for f, n, t in lines:
+        third = [x.strip(" ").lower() for x in split_fields(t)] if n == 3 else []
+        names = headers.get(f, ["date"])
+        if "date" not in names and "date" in third:
+            at = third.index("date")
+            headers[f] = [*names, *[""] * (at + 1 - len(names))]
+            headers[f][at] = "date"
     good, bad = [], []
     for f, n, t in lines:
         if n < 2:

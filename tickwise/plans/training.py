@@ -75,14 +75,15 @@ def scaler_statistics(spark: SparkSession, root: str) -> DataFrame:
     return prep.scaler_long(_stored_scaler(split_feature_rows(spark, root)))
 
 
-def _balanced(z: DataFrame) -> DataFrame:
+def balanced(z: DataFrame) -> DataFrame:
+    """The training rows of ``z`` with synthetic rows of the smaller classes."""
     return prep.smote(z.where(F.col("split") == "train"))
 
 
 def smote_balance(spark: SparkSession, root: str) -> DataFrame:
     """Standardised training rows with synthetic minority rows up to the majority count."""
     z = _standardized(spark, root)
-    return _balanced(z).select("ticker", "bar_date", "target", "synthetic", "features")
+    return balanced(z).select("ticker", "bar_date", "target", "synthetic", "features")
 
 
 #: What fits each model that is a set of trees, per ticker and for all tickers at once. KNN keeps its training rows instead.
@@ -153,7 +154,7 @@ def held_out_scores(z: DataFrame, models: list[str] = BASE_MODELS, pooled: bool
     work_root(z.sparkSession)
     z = z.checkpoint()
     path = new_run_dir(z.sparkSession, "models")
-    store_models(_balanced(z).checkpoint(), path, models, pooled)
+    store_models(balanced(z).checkpoint(), path, models, pooled)
     test = z.where(F.col("split") == "test")
     return _label(score_stored(test, path, models, pooled=pooled), test)
 
@@ -178,7 +179,7 @@ def approx_knn_classify(spark: SparkSession, root: str) -> DataFrame:
     """KNN of held-out rows with LSH candidates, exact search for rows LSH leaves short."""
     z = _standardized(spark, root)
     test = z.where(F.col("split") == "test")
-    return _label(neighbors.approx_knn_classify(_balanced(z), test).withColumn("model", F.lit("knn")), test)
+    return _label(neighbors.approx_knn_classify(balanced(z), test).withColumn("model", F.lit("knn")), test)
 
 
 def evaluate(scores: DataFrame) -> DataFrame:
@@ -230,7 +231,7 @@ def score_history(spark: SparkSession, root: str) -> DataFrame:
     rows = split_feature_rows(spark, root)
     scaler = _stored_scaler(rows)
     best = landed_best_model(spark, root).where(~F.col("include_ensemble")).select("ticker", "model").checkpoint()
-    train, path = _balanced(prep.standardize(rows, scaler)).checkpoint(), new_run_dir(spark, "models")
+    train, path = balanced(prep.standardize(rows, scaler)).checkpoint(), new_run_dir(spark, "models")
     for model in BASE_MODELS:
         store_models(train.join(best.where(F.col("model") == model), "ticker", "left_semi"), f"{path}/{model}", [model])
     complete = prep.standardize(scored_feature_rows(spark, root), scaler).checkpoint()
@@ -245,7 +246,7 @@ def train_and_store(bars: DataFrame, path: str, models: list[str] = BASE_MODELS)
     rows.select(*KEY, "split").write.parquet(f"{path}/split")
     prep.scaler_stats(rows).write.parquet(f"{path}/scaler")
     scaler = bars.sparkSession.read.parquet(f"{path}/scaler")
-    store_models(_balanced(prep.standardize(rows, scaler)).checkpoint(), path, models)
+    store_models(balanced(prep.standardize(rows, scaler)).checkpoint(), path, models)
 
 
 def score_bars(bars: DataFrame, path: str, models: list[str] = BASE_MODELS) -> DataFrame:
