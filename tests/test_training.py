@@ -171,7 +171,12 @@ def test_pooled_boosting_equals_boosting_in_one_place(spark):
     rows = _two_tickers(spark)
     held = rows.collect()
     x, y = np.array([r.features for r in held]), np.array([r.target for r in held])
-    want = adaboost.predict_proba(adaboost.fit_stumps(x, y, 12), x)
+    votes, total = np.zeros((len(x), 3)), 0.0
+    for j, threshold, left, right, alpha in adaboost.fit_stumps(x, y, 12):
+        chosen = np.where(x[:, j] <= threshold, left, right)[:, None] == np.arange(3)
+        votes, total = votes + np.where(chosen, alpha, -alpha / 2), total + alpha
+    want = np.exp(votes / total / 2)
+    want /= want.sum(axis=1, keepdims=True)
     scored = tree_models.score_pooled(adaboost.pooled_adaboost(rows.repartition(3), 12), rows)
     found = {(r.ticker, r.bar_date): r.probability for r in scored.collect()}
     assert np.allclose([found[r.ticker, r.bar_date] for r in held], want)
