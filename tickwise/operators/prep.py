@@ -1,9 +1,10 @@
 """Training-set preparation: stratified split, standardisation and SMOTE balancing.
 
 Feature rows are ``(ticker, bar_date, target, features array<double>[24])``.
-Everything is per ticker. Statistics are aggregates with one row per
+Statistics are aggregates with one row per
 ticker, joined back by key; the split draws come from a hash of the seed
 and the row key, so they do not depend on partitioning or row order.
+The split and SMOTE work per ticker; ``operators.pool`` does both over the rows of all tickers.
 """
 
 from __future__ import annotations

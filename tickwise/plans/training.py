@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import adaboost as ada
-from tickwise.operators import boosting, forests, neighbors, prep, tree_models
+from tickwise.operators import boosting, forests, neighbors, pool, prep, tree_models
 from tickwise.operators import evaluation as ev
 from tickwise.operators.indicators import BAR_FIELDS, indicator_table
 from tickwise.operators.tree_models import TREES
@@ -86,6 +86,23 @@ def smote_balance(spark: SparkSession, root: str) -> DataFrame:
     return balanced(z).select("ticker", "bar_date", "target", "synthetic", "features")
 
 
+def build_pooled_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """One training set over all tickers: split as one pool, scaled per ticker, smaller classes grown with synthetic rows.
+
+    Scales come from each ticker's training rows; a ticker without any is left out. Test rows affect no other row.
+    """
+    path = new_run_dir(spark, "pooled_training_set")
+    build_feature_matrix(spark, root).write.parquet(f"{path}/features")
+    rows = pool.pooled_split(spark.read.parquet(f"{path}/features"))
+    prep.standardize(rows, prep.scaler_stats(rows)).write.parquet(f"{path}/scaled")
+    scaled = spark.read.parquet(f"{path}/scaled").select(*KEY, "target", "split", "features")
+    synthetic = pool.pooled_smote(scaled.where(F.col("split") == "train").drop("split"))
+    both = scaled.withColumn("synthetic", F.lit(False)).unionByName(
+        synthetic.withColumns({"split": F.lit("train"), "synthetic": F.lit(True)})
+    )
+    return both.select(*KEY, "target", "split", "synthetic", "features")
+
+
 #: What fits each model that is a set of trees, per ticker and for all tickers at once. KNN keeps its training rows instead.
 TREE_FITS = {
     "random_forest": forests.random_forest,
