@@ -3,6 +3,7 @@
 import corpus_pipeline as pipeline
 import pytest
 from llm.samples import ODD, sentence
+from pyspark.sql import functions as F
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +44,20 @@ def test_whole_pipeline(spark, folder):
 def test_stages_take_empty_tables(spark, folder, documents):
     for _, stage in pipeline.STAGES:
         assert stage(spark, documents([]), folder).count() == 0
+
+
+def test_stages_keep_columns_named_like_their_own(spark, folder, documents):
+    docs = documents([(i, sentence("en", 40, i)) for i in range(7000, 7020)], "score n_hit spans row copies _raw _vector id")
+    docs = docs.withColumn("lang", F.lit("en"))
+    for _, stage in pipeline.STAGES[:-1]:
+        out = stage(spark, docs, folder)
+        assert out.columns == docs.columns and out.count() == 20
+        assert out.filter("score = 'own' and n_hit = 'own' and row = 'own' and _raw = 'own' and id = 'own'").count() == 20
+
+
+def test_one_row_of_each_group_stays(spark, folder, documents):
+    a, b, c = (sentence("en", 40, i) for i in (1, 2, 3))
+    rows = [(5, a), (5, a), (3, a), (7, b), (7, b), (7, b), (None, b), (None, c), (None, c), (5, sentence("de", 40, 9))]
+    out = pipeline.drop_near_duplicates(spark, documents(rows), folder)
+    kept = sorted((r.doc_id or 0, r.text) for r in out.collect())
+    assert kept == sorted([(3, a), (7, b), (0, c), (5, sentence("de", 40, 9))])
