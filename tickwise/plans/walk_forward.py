@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.shipping import ship_by_value
 from tickwise.operators import neighbors, prep
 from tickwise.operators import strategy as st
 from tickwise.operators.indicators import BAR_FIELDS, indicator_table
@@ -12,51 +15,64 @@ from tickwise.plans.bars import curated_bars
 from tickwise.plans.indicators import feature_matrix
 from tickwise.workspace import work_root
 
+ship_by_value(__name__)
+
 #: Feature rows that a ticker must have before a year for the year to be judged.
 LEAST_HISTORY = 252
 MODEL = "knn"
 
 
-def judged_years(rows: DataFrame, least: int = LEAST_HISTORY) -> DataFrame:
-    """Per ticker and year with enough history: rows before and in it, and what holding through it returns."""
-    earlier = Window.partitionBy("ticker").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    years = rows.groupBy("ticker", F.year("bar_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("scored_rows"),
-        (F.max_by("close", "bar_date") / F.min_by("close", "bar_date") - 1).alias("buy_hold_return"),
-    )
-    return years.withColumn("train_rows", F.sum("scored_rows").over(earlier)).where(F.col("train_rows") >= least)
+JUDGED = "ticker string, year int, train_rows long, bar_date date, close double, target int, signal int"
+
+
+def _judge(pdf: pd.DataFrame, least: int) -> pd.DataFrame:
+    """The rows of a ticker's judged years with the classes that its earlier rows predict."""
+    pdf = pdf.sort_values("bar_date", kind="stable").reset_index(drop=True)
+    x, y = np.stack(pdf["features"].to_numpy()).astype("float64"), pdf["target"].to_numpy()
+    year, ticker, found = pd.to_datetime(pdf["bar_date"]).dt.year.to_numpy(), pdf["ticker"].iloc[0], []
+    for start in np.flatnonzero(np.r_[True, year[1:] != year[:-1]]):
+        if start < max(least, 1):
+            continue
+        past, own = x[:start], year == year[start]
+        same = (past == past[0]).all(axis=0)
+        mean, scale = np.where(same, past[0], past.mean(axis=0)), np.where(same, 1.0, past.std(axis=0))
+        past = (past - mean) / scale
+        rows, classes, days = [past], [y[:start]], [2 * np.arange(start)]
+        most = np.bincount(y[:start]).max()
+        for target in np.unique(y[:start]):
+            at = np.flatnonzero(y[:start] == target)
+            if 2 <= len(at) < most:
+                base, synthetic = prep.between_neighbours(past[at], most - len(at), f"{year[start]}|{ticker}", int(target))
+                rows.append(synthetic)
+                classes.append(np.full(len(base), target))
+                days.append(2 * at[base] + 1)  # after the row it starts from
+        order = np.argsort(np.concatenate(days), kind="stable")
+        train, labels = np.concatenate(rows)[order], np.concatenate(classes)[order]
+        signal, _ = neighbors.nearest_votes(train, labels, (x[own] - mean) / scale)
+        judged = pdf.loc[own, ["ticker", "bar_date", "close", "target"]]
+        found.append(judged.assign(year=year[start], train_rows=start, signal=signal))
+    columns = [c.split()[0] for c in JUDGED.split(", ")]
+    return pd.concat(found)[columns] if found else pd.DataFrame(columns=columns, dtype=object)
 
 
 def walk_forward(rows: DataFrame, least: int = LEAST_HISTORY) -> DataFrame:
     """One row per ticker and judged year, from ``(ticker, bar_date, close, target, features)``.
 
-    Each judged year of a ticker is a series of its own: the rows before the
-    year train, those in it are scored. A row is repeated once for each later
-    year, so the work grows with the years a ticker spans, and all series are
-    scaled, balanced and fitted in parallel.
+    The rows before a year train, those in it are scored. A ticker's rows are shuffled once and serve
+    all its years: each scales, balances and searches them anew where they are.
     """
     work_root(rows.sparkSession)
-    rows = rows.checkpoint()
-    years = judged_years(rows, least)
-    series = F.concat_ws("|", "year", "ticker")
-    lists = years.groupBy("ticker").agg(F.collect_list("year").alias("years"))
-    split = F.when(F.year("bar_date") == F.col("year"), "test").otherwise("train")
-    copies = (
-        rows.join(lists, "ticker")
-        .withColumn("year", F.explode(F.filter("years", lambda y: y >= F.year("bar_date"))))
-        .select(series.alias("ticker"), "bar_date", "close", "target", "features", split.alias("split"))
-    )
-    scaled = prep.standardize(copies, prep.scaler_stats(copies))
-    test = scaled.where("split = 'test'")
-    found = neighbors.knn_classify(prep.smote(scaled.where("split = 'train'")), test)
-    signals = test.select("ticker", "bar_date", "close", "target").join(
-        found.select("ticker", "bar_date", F.col("prediction").alias("signal")), ["ticker", "bar_date"]
-    )
+    rows = rows.select("ticker", "bar_date", "close", "target", "features")
+    signals = rows.groupBy("ticker").applyInPandas(lambda pdf: _judge(pdf, least), JUDGED)
     signals = signals.checkpoint()  # read twice below
-    hits = signals.groupBy("ticker").agg(F.avg((F.col("signal") == F.col("target")).cast("double")).alias("accuracy"))
-    returns = st.backtest_summary(signals).select("ticker", F.col("total_return").alias("strategy_return"))
-    figures = hits.join(returns, "ticker").withColumnRenamed("ticker", "series")
-    return years.withColumn("series", series).join(figures, "series").select(
+    figures = signals.groupBy("ticker", "year").agg(
+        F.first("train_rows").alias("train_rows"),
+        F.count(F.lit(1)).alias("scored_rows"),
+        F.avg((F.col("signal") == F.col("target")).cast("double")).alias("accuracy"),
+        (F.max_by("close", "bar_date") / F.min_by("close", "bar_date") - 1).alias("buy_hold_return"),
+    )
+    returns = st.backtest_summary(signals, ("ticker", "year")).withColumnRenamed("total_return", "strategy_return")
+    return figures.join(returns, ["ticker", "year"]).select(
         "ticker", "year", F.lit(MODEL).alias("model"), "train_rows", "scored_rows", "accuracy", "strategy_return", "buy_hold_return"
     )
 
