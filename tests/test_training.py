@@ -187,3 +187,9 @@ def test_pooled_models_judge_every_ticker(spark):
     want = {r.ticker for r in z.where("split = 'test'").select("ticker").collect()}
     found = training.held_out_board(z, ["decision_tree", "knn"], pooled=True).collect()
     assert {(r.ticker, r.model) for r in found} == {(t, m) for t in want for m in ("decision_tree", "knn", "ensemble")}
+
+
+def test_split_computes_the_features_once(spark):
+    """Counting the classes and drawing the rows read stored keys, not the indicators again."""
+    plan = training.stratified_split(spark, compare.data_dir("sf0.001"))._jdf.queryExecution().toString()
+    assert "FlatMapGroupsIn" not in plan
