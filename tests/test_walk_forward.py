@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
+from tickwise.operators.neighbors import first_nearest
 from tickwise.plans.walk_forward import walk_forward
 
 ROWS = "ticker string, bar_date date, close double, target int, features array<double>"
@@ -46,3 +48,9 @@ def test_years_are_scored_from_the_past(spark):
 
 def test_no_rows(spark):
     assert walk_forward(spark.createDataFrame([], ROWS)).collect() == []
+
+
+def test_nearest_columns_keep_the_order_of_equals():
+    away = np.random.default_rng(1).integers(0, 6, size=(50, 30)).astype("float64")
+    for k in (1, 5, 29, 30, 40):
+        assert (first_nearest(away, k) == np.argsort(away, axis=1, kind="stable")[:, :k]).all()
