@@ -193,3 +193,22 @@ def test_split_computes_the_features_once(spark):
     """Counting the classes and drawing the rows read stored keys, not the indicators again."""
     plan = training.stratified_split(spark, compare.data_dir("sf0.001"))._jdf.queryExecution().toString()
     assert "FlatMapGroupsIn" not in plan
+
+
+def counted(df, seen):
+    """``df``, adding every row that is computed to ``seen``."""
+
+    def count(frames):
+        for pdf in frames:
+            seen.add(len(pdf))
+            yield pdf
+
+    return df.mapInPandas(count, df.schema)
+
+
+def test_models_are_fitted_from_one_stored_copy(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+    made = [("A", dt.date(2020, 1, 1) + dt.timedelta(i), i % 3, False, [float(i % 3), float(i)]) for i in range(30)]
+    table = spark.createDataFrame(made, "ticker string, bar_date date, target int, synthetic boolean, features array<double>")
+    training.store_models(counted(table, seen), str(tmp_path / "models"), ["decision_tree", "adaboost", "knn"])
+    assert seen.value == 30
