@@ -206,6 +206,15 @@ def counted(df, seen):
     return df.mapInPandas(count, df.schema)
 
 
+@pytest.mark.parametrize("job", ["score_history"])
+def test_indicators_are_computed_once(spark, monkeypatch, job):
+    root, plain, seen = compare.data_dir("sf0.01"), training.feature_matrix, spark.sparkContext.accumulator(0)
+    want = training.scored_feature_rows(spark, root).count()
+    monkeypatch.setattr(training, "feature_matrix", lambda *args, **how: counted(plain(*args, **how), seen))
+    assert getattr(training, job)(spark, root).count() > 0
+    assert seen.value == want > 0
+
+
 def test_models_are_fitted_from_one_stored_copy(spark, tmp_path):
     seen = spark.sparkContext.accumulator(0)
     made = [("A", dt.date(2020, 1, 1) + dt.timedelta(i), i % 3, False, [float(i % 3), float(i)]) for i in range(30)]
