@@ -206,7 +206,7 @@ def counted(df, seen):
     return df.mapInPandas(count, df.schema)
 
 
-@pytest.mark.parametrize("job", ["score_history"])
+@pytest.mark.parametrize("job", ["approx_knn_classify", "score_history"])
 def test_indicators_are_computed_once(spark, monkeypatch, job):
     root, plain, seen = compare.data_dir("sf0.01"), training.feature_matrix, spark.sparkContext.accumulator(0)
     want = training.scored_feature_rows(spark, root).count()
