@@ -9,7 +9,7 @@ from collections import Counter
 import compare
 import numpy as np
 import pytest
-from tickwise.operators import correlations, pool
+from tickwise.operators import correlations, nearest, pool
 from tickwise.operators.nearest import nearest_rows
 from tickwise.plans import peers, training
 
@@ -105,3 +105,18 @@ def test_correlations_of_few_days(spark, block):
 def test_job_matches_sql(spark, job, sql, data):
     root = compare.data_dir(data)
     compare.assert_same_rows(getattr(peers, job)(spark, root), compare.duckdb_frame(root, getattr(peers, sql)))
+
+
+def test_candidates_are_copied_only_for_queries_of_their_cell(spark, monkeypatch):
+    """Eight groups of rows lie far apart, so no query has to look outside its own."""
+    rng, plain, seen = np.random.default_rng(8), nearest._search, spark.sparkContext.accumulator(0)
+    made = [(f"T{i:03}", dt.date(2020, 1, 1), 0, [1000.0 * (i % 8) + rng.random(), rng.random()], None) for i in range(200)]
+    rows = spark.createDataFrame(made, "ticker string, bar_date date, part int, features array<double>, known_on date").checkpoint()
+
+    def search(queries, candidates, k):
+        seen.add(len(candidates))
+        return plain(queries, candidates, k)
+
+    monkeypatch.setattr(nearest, "_search", search)
+    assert nearest_rows(rows.where("ticker < 'T040'"), rows, 3, pivots=40, tile=10).count() == 120
+    assert 0 < seen.value <= 400
