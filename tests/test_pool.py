@@ -120,3 +120,17 @@ def test_candidates_are_copied_only_for_queries_of_their_cell(spark, monkeypatch
     monkeypatch.setattr(nearest, "_search", search)
     assert nearest_rows(rows.where("ticker < 'T040'"), rows, 3, pivots=40, tile=10).count() == 120
     assert 0 < seen.value <= 400
+
+
+def test_series_are_copied_to_few_blocks(spark, monkeypatch):
+    plain, seen = correlations._correlate, spark.sparkContext.accumulator(0)
+
+    def correlate(series):
+        seen.add(len(series))
+        return plain(series)
+
+    monkeypatch.setattr(correlations, "_correlate", correlate)
+    made = [(f"T{i:04}", dt.date(2020, 1, 1 + d), 10.0 + (i * d) % 7) for i in range(1000) for d in range(4)]
+    bars = spark.createDataFrame(made, "ticker string, bar_date date, close double")
+    assert correlations.correlate_returns(bars).count() == 1000 * 999 // 2
+    assert seen.value == 8 * 1000
