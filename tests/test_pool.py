@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
+import os
 from collections import Counter
 
 import compare
@@ -122,6 +124,21 @@ def test_candidates_are_copied_only_for_queries_of_their_cell(spark, monkeypatch
     assert 0 < seen.value <= 400
 
 
+def test_search_of_all_cells_writes_no_copy_per_cell(spark):
+    """Rows without any clusters, so every query has to look into most of the 50 cells."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def written():
+        return {f: os.path.getsize(f) for top in disk.localDirsString() for f in glob.glob(f"{top}/*/shuffle_*.data")}
+
+    points = np.random.default_rng(9).normal(size=(2000, 24))
+    made = [(f"T{i:04}", DAY, 0, p.tolist(), None) for i, p in enumerate(points)]
+    rows = spark.createDataFrame(made, ROW + ", known_on date").checkpoint()
+    before = written()
+    assert nearest_rows(rows, rows, 3, pivots=50).count() == 6000
+    assert sum(size for f, size in written().items() if f not in before) < 10 * points.nbytes
+
+
 def test_series_are_copied_to_few_blocks(spark, monkeypatch):
     plain, seen = correlations._correlate, spark.sparkContext.accumulator(0)
 
